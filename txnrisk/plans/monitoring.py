@@ -157,3 +157,71 @@ SELECT transaction_id, scored_at, amount, oldbalanceOrg, newbalanceOrig, oldbala
   merchant_category_PAYMENT, merchant_category_TRANSFER, fraud_probability AS prediction, is_fraud
 FROM prediction_log
 """
+
+
+def _drift_inputs(spark: SparkSession, data_dir: str):
+    from txnrisk.sources.tables import read_table
+
+    baseline = read_table(spark, data_dir, "drift_reference")
+    current = prediction_log(spark, data_dir).withColumnRenamed("fraud_probability", "prediction")
+    return baseline, current
+
+
+def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wasserstein-1 (raw and normalized), KS statistic and its asymptotic p per numeric column."""
+    from txnrisk.operators import drift as D
+
+    baseline, current = _drift_inputs(spark, data_dir)
+    cols = D.compared_columns(baseline, current)
+    counts = D.value_counts(baseline, current, cols).checkpoint(eager=True)
+    kinds = D.column_kinds(baseline, cols)
+    return D.numeric_stats(counts, kinds).select("column_name", "wasserstein", "wasserstein_norm", "ks", "ks_p")
+
+
+def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jensen-Shannon distance, two-proportion z p and chi-squared p per categorical column."""
+    from txnrisk.operators import drift as D
+
+    baseline, current = _drift_inputs(spark, data_dir)
+    cols = D.compared_columns(baseline, current)
+    counts = D.value_counts(baseline, current, cols).checkpoint(eager=True)
+    kinds = D.column_kinds(baseline, cols)
+    return D.categorical_stats(counts, kinds).select("column_name", "values", "js", "z_p", "chi_p")
+
+
+def monitor_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-column drift verdicts of the log against the baseline, and whether the data set drifted; written out."""
+    from txnrisk.operators import drift as D
+    from txnrisk.session import run_dir
+
+    baseline, current = _drift_inputs(spark, data_dir)
+    report = D.drift_report(baseline, current).select(
+        "column_name", "method", "score", "drifted", "drifted_share", "dataset_drift"
+    )
+    out_dir = out_dir or run_dir(spark, "drift_report")
+    report.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def daily_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift report of each calendar day of the log against the whole baseline."""
+    from txnrisk.operators import drift as D
+
+    baseline, current = _drift_inputs(spark, data_dir)
+    day = F.to_date("scored_at").cast("string")
+    report = D.drift_report(baseline, current, grp=day)
+    return report.select(
+        F.col("grp").cast("date").alias("day"), "column_name", "method", "score", "drifted", "dataset_drift"
+    )
+
+
+def approx_numeric_drift(spark: SparkSession, data_dir: str, cut: float = 0.1) -> DataFrame:
+    """Normalized Wasserstein drift per numeric column from quantile sketches, for logs too large to sort."""
+    from txnrisk.operators import drift as D
+
+    baseline, current = _drift_inputs(spark, data_dir)
+    cols = D.compared_columns(baseline, current)
+    numeric = [r["column_name"] for r in D.column_kinds(baseline, cols).filter("numeric").select("column_name").collect()]
+    rows = D.quantile_wasserstein(baseline, current, [c for c in cols if c in numeric])
+    out = spark.createDataFrame(rows, "column_name string, score double")
+    return out.withColumn("drifted", F.col("score") >= F.lit(cut))
