@@ -34,6 +34,10 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (int, float, str, bytes))):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        if isinstance(seq, list):
+            return tuple(_norm(x) for x in seq)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "to_pydatetime"):
@@ -55,7 +59,15 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: fl
     assert len(a) == len(b), (len(a), len(b))
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None and math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (ra, rb)
-            else:
-                assert x == y, (ra, rb)
+            _same(x, y, rel, abs_tol, (ra, rb))
+
+
+def _same(x, y, rel, abs_tol, ctx):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        assert len(x) == len(y), ctx
+        for a, b in zip(x, y):
+            _same(a, b, rel, abs_tol, ctx)
+    elif isinstance(x, float) or isinstance(y, float):
+        assert x is not None and y is not None and math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), ctx
+    else:
+        assert x == y, ctx
