@@ -212,3 +212,44 @@ i AS (SELECT v, count(*) AS indirect FROM (SELECT DISTINCT fe.u AS w, e.v FROM f
 SELECT l.account, coalesce(direct, 0)::BIGINT AS direct, coalesce(indirect, 0)::BIGINT AS indirect
 FROM labels l LEFT JOIN d ON d.v = l.account LEFT JOIN i ON i.v = l.account
 """
+
+
+def train_graph_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = config.TRAIN_FRACTION,
+    epochs: int = 20,
+    batch_size: int = 1024,
+    lr: float = 0.003,
+    fanout=config.FANOUT,
+    seed: int = 42,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Train the two-layer graph network on weak node labels and write a 64-value embedding per account.
+
+    Writes the per-epoch losses, the network weights and the embeddings with
+    the account-to-node map under `out_dir`.
+    """
+    from txnrisk.operators import sage as S
+
+    out_dir = out_dir or run_dir(spark, "graph_embeddings")
+    _, table, edge_df = _graph(spark, data_dir, fraction)
+    table = table.checkpoint(eager=True)
+    counts = table.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") != 1).alias("n")).first()
+    if not counts["p"]:
+        raise ValueError("no fraud-labelled vertex in the train window; the class weight is undefined")
+    pos_weight = counts["n"] / counts["p"]
+    sample = G.sample_neighbors(edge_df.checkpoint(eager=True), fanout, seed)
+    rows = S.neighbourhoods(table, sample)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    rows = rows.repartition(parts, "node_id").checkpoint(eager=True)
+    params, losses = S.train(rows, pos_weight, epochs, batch_size, lr, seed)
+    spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "epoch int, loss double").write.mode(
+        "overwrite").parquet(f"{out_dir}/losses")
+    spark.createDataFrame(
+        [(k, list(v.shape), v.ravel().astype(float).tolist()) for k, v in params.items()],
+        "name string, shape array<int>, values array<double>",
+    ).write.mode("overwrite").parquet(f"{out_dir}/weights")
+    emb = S.embed(rows, params).join(table.select("node_id", "account"), "node_id")
+    emb.select("account", "node_id", "embedding").write.mode("overwrite").parquet(f"{out_dir}/embeddings")
+    return spark.read.parquet(f"{out_dir}/embeddings").select("account", "embedding")
