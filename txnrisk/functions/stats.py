@@ -9,6 +9,7 @@ import math
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def ks_q(lam: float) -> float:
@@ -75,16 +76,16 @@ def chi2_sf(stat: float, dof: float) -> float:
     return min(1.0, _gamma_fraction(a, x))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def ks_p_udf(lam: pd.Series) -> pd.Series:
     return lam.map(ks_q)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def z_p_udf(z: pd.Series) -> pd.Series:
     return z.map(lambda v: float("nan") if v is None or pd.isna(v) else normal_two_sided(v))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def chi2_p_udf(stat: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([chi2_sf(s, d) for s, d in zip(stat, dof)])

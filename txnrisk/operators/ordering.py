@@ -79,6 +79,8 @@ def running(
     rows unique within a group so that the result is deterministic.
     """
     group, order = list(group), list(order)
+    if set(sums) & set(maxes):
+        raise ValueError("a column can be summed or maximized, not both: its output is named run_<column>")
     keys = group + order
     ranged = _ranged(df, keys, parts)
 
