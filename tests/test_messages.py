@@ -17,7 +17,7 @@ GOOD = {
 
 def check(spark, values):
     rows = [(0, i, b"A", v, "t", dt.datetime(2024, 1, 1)) for i, v in enumerate(values)]
-    out = validate(spark.createDataFrame(rows, MESSAGES)).orderBy("topic_offset").collect()
+    out = validate(spark.createDataFrame(rows, MESSAGES)).drop("_part").orderBy("topic_offset").collect()
     return out
 
 

@@ -44,68 +44,79 @@ def parsed_json(value: str = "msg_value") -> Column:
     return F.when(F.expr(f"is_valid_utf8(cast(`{value}` as string))"), F.try_parse_json(_text(value)))
 
 
-def field_variant(doc: str, name: str) -> Column:
-    return F.expr(f"variant_get(`{doc}`, '$.{name}')")
-
-
-def _vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
-def coerce(doc: str, name: str) -> tuple[Column, Column]:
-    """(value, status) of one field: status 0 ok, 1 absent, 2 null or not coercible."""
-    v = field_variant(doc, name)
-    t = _vtype(v)
-    s = F.expr(f"try_variant_get(`{doc}`, '$.{name}', 'string')")
+def _coerced(name: str, v: Column, t: Column, s: Column) -> Column:
+    """The typed value of field `name` from its variant `v`, JSON type `t` and string form `s`; null if not coercible."""
     if name in TEXT_FIELDS:
-        value = F.when(t == "STRING", s)
-    elif name in MONEY_FIELDS:
-        value = F.when(_is_number(t), F.expr(f"try_variant_get(`{doc}`, '$.{name}', 'double')")).when(
+        return F.when(t == "STRING", s)
+    if name in MONEY_FIELDS:
+        return F.when(_is_number(t), F.try_variant_get(v, "$", "double")).when(
             (t == "STRING") & F.trim(s).rlike(DECIMAL_TEXT), F.trim(s).try_cast("double")
         )
-    elif name == "is_fraud":
-        as_double = F.expr(f"try_variant_get(`{doc}`, '$.{name}', 'double')")
+    if name == "is_fraud":
+        as_double = F.try_variant_get(v, "$", "double")
         integral = _is_number(t) & (as_double == F.floor(as_double))
-        value = (
-            F.when(t == "BOOLEAN", F.expr(f"try_variant_get(`{doc}`, '$.{name}', 'boolean')").cast("int"))
-            .when(integral, F.expr(f"try_variant_get(`{doc}`, '$.{name}', 'int')"))
+        return (
+            F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("int"))
+            .when(integral, F.try_variant_get(v, "$", "int"))
             .when((t == "STRING") & F.trim(s).rlike(INTEGER_TEXT), F.trim(s).try_cast("int"))
         )
-    elif name == "timestamp":
-        value = F.when(t == "STRING", s.try_cast("timestamp_ntz"))
-    else:
-        raise ValueError(name)
-    status = F.when(v.isNull(), 1).when(value.isNull(), 2).otherwise(0)
-    return value, status
+    if name == "timestamp":
+        return F.when(t == "STRING", s.try_cast("timestamp_ntz"))
+    raise ValueError(name)
 
 
 def validate(messages, value: str = "msg_value"):
-    """Add the coerced fields and `reason` / `field` (both null for a valid message)."""
-    doc = "_doc"
-    df = messages.withColumn(doc, parsed_json(value))
-    utf8 = F.expr(f"is_valid_utf8(cast(`{value}` as string))")
-    is_object = _vtype(F.col(doc)).startswith("OBJECT")
-    cols = {}
-    statuses = []
-    for name in REQUIRED_FIELDS:
-        v, st = coerce(doc, name)
-        cols[name] = v
-        statuses.append((name, st))
+    """Add the coerced fields and `reason` / `field` (both null for a valid message).
+
+    The work is staged in projections, so each message is parsed once and each
+    field looked up once, however many checks read it.
+    """
+    cols = list(messages.columns)
+    df = messages.withColumn("_utf8", F.expr(f"is_valid_utf8(cast(`{value}` as string))"))
+    df = df.withColumn("_doc", F.when(F.col("_utf8"), F.try_parse_json(_text(value))))
+    df = df.withColumns(
+        {"_obj": F.schema_of_variant("_doc").startswith("OBJECT"),
+         **{f"_v_{n}": F.variant_get("_doc", f"$.{n}", "variant") for n in REQUIRED_FIELDS}}
+    )
+    df = df.withColumns(
+        {**{f"_t_{n}": F.schema_of_variant(f"_v_{n}") for n in REQUIRED_FIELDS},
+         **{f"_s_{n}": F.try_variant_get(f"_v_{n}", "$", "string") for n in REQUIRED_FIELDS}}
+    )
+    df = df.withColumns({n: _coerced(n, F.col(f"_v_{n}"), F.col(f"_t_{n}"), F.col(f"_s_{n}")) for n in REQUIRED_FIELDS})
+    df = df.withColumns(
+        {f"_st_{n}": F.when(F.col(f"_v_{n}").isNull(), 1).when(F.col(n).isNull(), 2).otherwise(0) for n in REQUIRED_FIELDS}
+    )
     first_bad = F.coalesce(
         *[
-            F.when(st != 0, F.struct(F.when(st == 1, "missing_field").otherwise("bad_value").alias("r"), F.lit(name).alias("f")))
-            for name, st in statuses
+            F.when(F.col(f"_st_{n}") != 0,
+                   F.struct(F.when(F.col(f"_st_{n}") == 1, "missing_field").otherwise("bad_value").alias("r"), F.lit(n).alias("f")))
+            for n in REQUIRED_FIELDS
         ]
     )
+    df = df.withColumn("_bad", first_bad)
+    ok_doc = F.col(value).isNotNull() & F.col("_utf8") & F.col("_doc").isNotNull() & F.col("_obj")
     reason = (
-        F.when(F.col(value).isNull() | ~utf8, "not_utf8")
-        .when(F.col(doc).isNull(), "not_json")
-        .when(~is_object, "not_object")
-        .otherwise(first_bad.getField("r"))
+        F.when(F.col(value).isNull() | ~F.col("_utf8"), "not_utf8")
+        .when(F.col("_doc").isNull(), "not_json")
+        .when(~F.col("_obj"), "not_object")
+        .otherwise(F.col("_bad.r"))
     )
-    field = F.when(F.col(value).isNotNull() & utf8 & F.col(doc).isNotNull() & is_object, first_bad.getField("f"))
-    return df.withColumns(cols).withColumns({"reason": reason, "field": field}).drop(doc)
+    df = df.withColumns({"reason": reason, "field": F.when(ok_doc, F.col("_bad.f"))})
+    # The partition id is a cheap non-deterministic column: a later filter on
+    # `reason` that also reads it stays above this projection instead of copying
+    # the whole validation into its own predicate (see `accepted`, `rejected`).
+    return df.select(*cols, *REQUIRED_FIELDS, "reason", "field", F.spark_partition_id().alias("_part"))
+
+
+def accepted(checked):
+    """Valid rows of `validate`'s output, computed once."""
+    return checked.filter(F.col("reason").isNull() & (F.col("_part") >= 0)).drop("_part")
+
+
+def rejected(checked):
+    """Rejected rows of `validate`'s output, computed once."""
+    return checked.filter(F.col("reason").isNotNull() & (F.col("_part") >= 0)).drop("_part")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk import config
 from txnrisk.functions.columns import micros
-from txnrisk.functions.messages import REQUIRED_FIELDS, validate
+from txnrisk.functions.messages import REQUIRED_FIELDS, accepted, rejected, validate
 from txnrisk.operators.embeddings import attach
 from txnrisk.operators.ordering import running
 from txnrisk.plans.registry import streaming_scoring_rows
@@ -21,13 +21,11 @@ MESSAGE_COLUMNS = [*POSITION, *REQUIRED_FIELDS]
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Valid deliveries with coerced fields, repeats kept; also works on a stream."""
-    checked = validate(messages)
-    return checked.filter(F.col("reason").isNull()).select(*MESSAGE_COLUMNS, "published_at")
+    return accepted(validate(messages)).select(*MESSAGE_COLUMNS, "published_at")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    checked = validate(messages)
-    return checked.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "field")
+    return rejected(validate(messages)).select(*POSITION, "reason", "field")
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +115,7 @@ def message_roundtrip_check(spark: SparkSession, data_dir: str, fraction: float
         F.col("seq").cast("int").alias("topic_partition"), F.col("seq").alias("topic_offset"), "msg_key", "msg_value"
     )
     checked = validate(msgs).checkpoint(eager=True)
-    parsed = checked.filter(F.col("reason").isNull())
+    parsed = accepted(checked)
     per_tx = parsed.groupBy("transaction_id").agg(
         F.count("*").alias("n"), F.first(F.struct(*[c for c in REQUIRED_FIELDS if c != "transaction_id"])).alias("m")
     )

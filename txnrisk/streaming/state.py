@@ -42,6 +42,8 @@ def _micros(col: pd.Series) -> np.ndarray:
 
 
 def _advance(ts_hist, amt_hist, ts, amts, window_us, strict):
+    if len(ts_hist) == 0 and len(ts) == 1:
+        return ts.copy(), np.asarray(amts, dtype=np.float64).copy(), np.zeros(1, dtype=np.int64), np.zeros(1)
     counts = np.zeros(len(ts), dtype=np.int64)
     sums = np.zeros(len(ts), dtype=np.float64)
     for i in range(len(ts)):
@@ -61,6 +63,16 @@ def _advance(ts_hist, amt_hist, ts, amts, window_us, strict):
     return ts_hist, amt_hist, counts, sums
 
 
+def _arrival_ordered(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(pdf) > 1:
+        pdf = pdf.sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
+    return pdf
+
+
 def _load(state):
     if state.exists:
         ts, amt = state.get
@@ -75,10 +87,9 @@ def rolling_function(strict: bool = False, window_us: int = WINDOW_US, evict: bo
         if evict and state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = _arrival_ordered(batches)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
         ts_hist, amt_hist = _load(state)
         ts = _micros(pdf["timestamp"])
         ts_hist, amt_hist, counts, sums = _advance(ts_hist, amt_hist, ts, pdf["amount"].to_numpy(dtype=np.float64), window_us, strict)
@@ -105,10 +116,9 @@ def snapshot_function(window_us: int = WINDOW_US):
     """State function emitting the history an account holds after each micro-batch."""
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = _arrival_ordered(batches)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
         ts_hist, amt_hist = _load(state)
         ts_hist, amt_hist, _, _ = _advance(
             ts_hist, amt_hist, _micros(pdf["timestamp"]), pdf["amount"].to_numpy(dtype=np.float64), window_us, False
