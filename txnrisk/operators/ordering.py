@@ -36,14 +36,18 @@ def _ranged(df: DataFrame, keys: Sequence[str], parts: int | None) -> DataFrame:
     return ordered.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def nth_keys(df: DataFrame, order: Sequence[str], positions: Sequence[int], parts: int | None = None) -> list[tuple | None]:
+def nth_keys(df: DataFrame, order: Sequence[str], positions, parts: int | None = None) -> list[tuple | None]:
     """The order-key tuples of the rows at the given 1-based positions.
 
-    A position below 1 or above the row count gives None.  Only partition
-    counts and the selected keys reach the driver.
+    `positions` is a list, or a function from the row count to a list, so that
+    the count comes from the same pass.  A position below 1 or above the row
+    count gives None.  Only partition counts and the selected keys reach the
+    driver.
     """
     keyed = _ranged(df.select(*order), order, parts)
     counts = sorted((r[0], r[1]) for r in keyed.groupBy(_PART).count().collect())
+    if callable(positions):
+        positions = positions(sum(n for _, n in counts))
     result: list[tuple | None] = []
     for pos in positions:
         before = 0

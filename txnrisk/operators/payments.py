@@ -100,9 +100,7 @@ def split_records(records: DataFrame, fraction: float = config.TRAIN_FRACTION) -
     projection, so the records are never sorted as a whole.
     """
     keys = records.select(*TIME_ORDER)
-    n = keys.count()
-    h, train = cut_positions(n, fraction)
-    train_key, hist_key = nth_keys(keys, TIME_ORDER, [train, h])
+    train_key, hist_key = nth_keys(keys, TIME_ORDER, lambda n: list(reversed(cut_positions(n, fraction))))
     return records.withColumn(
         "split",
         F.when(_at_or_before(train_key), "train").when(_at_or_before(hist_key), "test").otherwise("streaming"),
@@ -112,7 +110,5 @@ def split_records(records: DataFrame, fraction: float = config.TRAIN_FRACTION) -
 def split_history(records: DataFrame, fraction: float = config.TRAIN_FRACTION) -> DataFrame:
     """Add `split`: 'historical' for the first floor(n f) records by time, else 'streaming'."""
     keys = records.select(*TIME_ORDER)
-    n = keys.count()
-    h, _ = cut_positions(n, fraction)
-    (hist_key,) = nth_keys(keys, TIME_ORDER, [h])
+    (hist_key,) = nth_keys(keys, TIME_ORDER, lambda n: [cut_positions(n, fraction)[0]])
     return records.withColumn("split", F.when(_at_or_before(hist_key), "historical").otherwise("streaming"))

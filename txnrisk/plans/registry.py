@@ -164,9 +164,8 @@ def test_rows(spark: SparkSession, data_dir: str, fraction: float = config.TRAIN
 def _after_train_cut(hist: DataFrame, fraction: float) -> DataFrame:
     """Rows of a historical table that lie after its first floor(h f) rows."""
     keys = hist.select(*pay.TIME_ORDER)
-    h = keys.count()
-    train = pay.cut_positions(h, fraction)[0]  # floor(h f)
-    (key,) = nth_keys(keys, pay.TIME_ORDER, [train])
+    # The first floor(h f) rows of the historical table are train.
+    (key,) = nth_keys(keys, pay.TIME_ORDER, lambda h: [pay.cut_positions(h, fraction)[0]])
     return hist.filter(~pay._at_or_before(key)).withColumn("split", F.lit("test"))
 
 
