@@ -240,8 +240,9 @@ def train_graph_embeddings(
         raise ValueError("no fraud-labelled vertex in the train window; the class weight is undefined")
     pos_weight = counts["n"] / counts["p"]
     sample = G.sample_neighbors(edge_df.checkpoint(eager=True), fanout, seed)
-    rows = S.neighbourhoods(table, sample)
+    rows = S.neighbourhoods(table, sample, fanout)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # The checkpoint fixes the partitions every epoch sees and cuts the lineage.
     rows = rows.repartition(parts, "node_id").checkpoint(eager=True)
     params, losses = S.train(rows, pos_weight, epochs, batch_size, lr, seed)
     spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "epoch int, loss double").write.mode(
