@@ -157,18 +157,20 @@ def quantile_wasserstein(baseline: DataFrame, current: DataFrame, cols: Sequence
     summaries reach the driver, whatever the size of the log.
     """
     us = [(k + 0.5) / levels for k in range(levels)]
-
-    def summary(df):
-        aggs = []
-        for i, c in enumerate(cols):
-            x = F.col(c).cast("double")
-            aggs += [F.percentile_approx(x, us, accuracy).alias(f"q{i}"), F.stddev_pop(x).alias(f"sd{i}")]
-        return df.agg(*aggs).first()
-
-    b, c_ = summary(baseline), summary(current)
+    # One sketch per (column, side): the final merges run as separate groups in parallel.
+    sides = _long(baseline, cols).withColumn("side", F.lit("b")).unionByName(
+        _long(current, cols).withColumn("side", F.lit("c"))
+    ).filter(F.col("value").isNotNull())
+    sketches = sides.groupBy("column_name", "side").agg(
+        F.percentile_approx("value", us, accuracy).alias("q"),
+        F.stddev_pop("value").alias("sd"),
+    ).collect()
+    by = {(r["column_name"], r["side"]): r for r in sketches}
     rows = []
-    for i, name in enumerate(cols):
-        w = sum(abs(x - y) for x, y in zip(b[f"q{i}"], c_[f"q{i}"])) / levels
-        sd = b[f"sd{i}"] or 0.0
-        rows.append((name, w / max(sd, 0.001)))
+    for name in cols:
+        b, c_ = by.get((name, "b")), by.get((name, "c"))
+        if b is None or c_ is None:
+            continue
+        w = sum(abs(x - y) for x, y in zip(b["q"], c_["q"])) / levels
+        rows.append((name, w / max(b["sd"] or 0.0, 0.001)))
     return rows
