@@ -62,18 +62,32 @@ class Batch:
 
 
 def build_batch(pdf: pd.DataFrame, k1: int = 15, k2: int = 10, dim: int = 4) -> Batch:
-    """Arrays of a batch from neighbourhood rows whose lists are already padded to fixed sizes."""
+    """Pad neighbourhood rows (x, h1_src, h1_x, h2_mid, h2_x, label) into arrays."""
     b = len(pdf)
-
-    def stacked(col, width):
-        return np.stack(pdf[col].to_numpy()).astype(float).reshape((b, width)) if b else np.zeros((0, width))
-
-    xv = stacked("x", dim)
-    n1 = stacked("n1", k1 * dim).reshape(b, k1, dim)
-    m1 = stacked("m1", k1)
-    n2 = stacked("n2", k1 * k2 * dim).reshape(b, k1, k2, dim)
-    m2 = stacked("m2", k1 * k2).reshape(b, k1, k2)
-    return Batch(xv, n1, m1, n2, m2, pdf["label"].to_numpy(dtype=float))
+    xv = np.zeros((b, dim))
+    n1 = np.zeros((b, k1, dim))
+    m1 = np.zeros((b, k1))
+    n2 = np.zeros((b, k1, k2, dim))
+    m2 = np.zeros((b, k1, k2))
+    for r, row in enumerate(pdf.itertuples(index=False)):
+        xv[r] = np.asarray(row.x, dtype=float)
+        srcs = [] if row.h1_src is None else list(row.h1_src)
+        h1x = [] if row.h1_x is None else list(row.h1_x)
+        mids = [] if row.h2_mid is None else list(row.h2_mid)
+        h2x = [] if row.h2_x is None else list(row.h2_x)
+        by_mid: dict[int, list] = {}
+        for mid, vec in zip(mids, h2x):
+            by_mid.setdefault(int(mid), []).append(vec)
+        for j, (src, vec) in enumerate(zip(srcs, h1x)):
+            if j >= k1:
+                break
+            n1[r, j] = np.asarray(vec, dtype=float)
+            m1[r, j] = 1.0
+            for q, v2 in enumerate(by_mid.get(int(src), [])[:k2]):
+                n2[r, j, q] = np.asarray(v2, dtype=float)
+                m2[r, j, q] = 1.0
+    y = pdf["label"].to_numpy(dtype=float)
+    return Batch(xv, n1, m1, n2, m2, y)
 
 
 def take(batch: Batch, idx) -> Batch:
@@ -141,57 +155,35 @@ def adam(p, g, m, v, t, lr=0.003, b1=0.9, b2=0.999, eps=1e-8):
 # ---------------------------------------------------------------------------
 # Spark side: neighbourhood rows, distributed training and embedding extraction
 
-NEIGHBOURHOOD_COLUMNS = ["node_id", "label", "x", "n1", "m1", "n2", "m2"]
+NEIGHBOURHOOD_COLUMNS = ["node_id", "label", "x", "h1_src", "h1_x", "h2_mid", "h2_x"]
 
 
-def neighbourhoods(vertex_table, sample, fanout=(15, 10), dim: int = 4):
-    """One row per vertex: features, label and its sampled neighbourhood as fixed-size padded arrays.
+def neighbourhoods(vertex_table, sample):
+    """One row per vertex: its features, label, sampled hop-1 sources with features, hop-2 entries by middle vertex.
 
-    n1 holds up to fanout[0] hop-1 source vectors and m1 their mask; n2 holds,
-    for each hop-1 slot, up to fanout[1] vectors of that source's own sampled
-    in-neighbours, with mask m2.  `sample` is the output of
-    graph.sample_neighbors; every list is bounded by the fan-out.
+    `sample` is the output of graph.sample_neighbors; lists are bounded by the fan-out.
     """
     from pyspark.sql import functions as F
 
-    k1, k2 = fanout
     x = vertex_table.select("node_id", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))).alias("x"))
     hop1 = sample.filter(F.col("hop") == 1).join(x.withColumnRenamed("node_id", "src"), "src")
-    h1 = hop1.groupBy(F.col("seed_node").alias("node_id")).agg(
+    h1 = hop1.groupBy("seed_node").agg(
         F.sort_array(F.collect_list(F.struct("edge_id", "src", "x"))).alias("h1")
     )
     hop2 = sample.filter(F.col("hop") == 2).join(x.withColumnRenamed("node_id", "src"), "src")
-    per_mid = hop2.groupBy("seed_node", F.col("dst").alias("mid")).agg(
-        F.sort_array(F.collect_list(F.struct("edge_id", "x"))).alias("xs")
-    )
-    h2 = per_mid.groupBy(F.col("seed_node").alias("node_id")).agg(
-        F.map_from_entries(F.collect_list(F.struct("mid", F.transform("xs", lambda e: e["x"]).alias("xs")))).alias("h2")
-    )
+    h2 = hop2.groupBy("seed_node").agg(F.sort_array(F.collect_list(F.struct("dst", "edge_id", "x"))).alias("h2"))
     rows = vertex_table.select("node_id", "label").join(x, "node_id")
-    rows = rows.join(h1, "node_id", "left").join(h2, "node_id", "left")
-    rows = rows.withColumn("h1", F.coalesce("h1", F.array().cast("array<struct<edge_id:bigint,src:bigint,x:array<double>>>")))
-
-    def pad(arr, width):
-        return F.concat(arr, F.array_repeat(F.lit(0.0), F.greatest(F.lit(width) - F.size(arr), F.lit(0))))
-
-    def hop2_of(e):
-        found = F.when(F.col("h2").isNotNull(), F.element_at(F.col("h2"), e["src"]))
-        return F.coalesce(found, F.array().cast("array<array<double>>"))
-
-    n2 = F.flatten(F.transform("h1", lambda e: pad(F.flatten(hop2_of(e)), k2 * dim)))
-    m2 = F.flatten(F.transform("h1", lambda e: pad(F.array_repeat(F.lit(1.0), F.size(hop2_of(e))), k2)))
+    rows = rows.join(h1.withColumnRenamed("seed_node", "node_id"), "node_id", "left").join(
+        h2.withColumnRenamed("seed_node", "node_id"), "node_id", "left"
+    )
     return rows.select(
-        "node_id",
-        "label",
-        "x",
-        pad(F.flatten(F.transform("h1", lambda e: e["x"])), k1 * dim).alias("n1"),
-        pad(F.array_repeat(F.lit(1.0), F.size("h1")), k1).alias("m1"),
-        pad(n2, k1 * k2 * dim).alias("n2"),
-        pad(m2, k1 * k2).alias("m2"),
+        "node_id", "label", "x",
+        F.col("h1.src").alias("h1_src"), F.col("h1.x").alias("h1_x"),
+        F.col("h2.dst").alias("h2_mid"), F.col("h2.x").alias("h2_x"),
     )
 
 
-def _epoch_function(params_vec, m_vec, v_vec, step, epoch, seed, pos_weight, batch_size, lr, like):
+def _epoch_function(params_vec, m_vec, v_vec, step, epoch, seed, pos_weight, batch_size, lr, like, fanout):
     def run(batches):
         from pyspark import TaskContext
 
@@ -199,7 +191,7 @@ def _epoch_function(params_vec, m_vec, v_vec, step, epoch, seed, pos_weight, bat
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        data = build_batch(pdf)
+        data = build_batch(pdf, *fanout)
         part = TaskContext.get().partitionId()
         rng = np.random.default_rng([seed, epoch, part])
         order = rng.permutation(len(pdf))
@@ -219,7 +211,7 @@ def _epoch_function(params_vec, m_vec, v_vec, step, epoch, seed, pos_weight, bat
 
 
 def train(rows, pos_weight: float, epochs: int = 20, batch_size: int = 1024, lr: float = 0.003, seed: int = 42,
-          log=print):
+          log=print, fanout=(15, 10)):
     """Mini-batch Adam within partitions, parameters averaged by row count after each epoch.
 
     `rows` must be a materialized neighbourhood table so that every epoch sees
@@ -234,7 +226,7 @@ def train(rows, pos_weight: float, epochs: int = 20, batch_size: int = 1024, lr:
     schema = "params array<double>, m array<double>, v array<double>, rows long, loss_sum double, steps long"
     for epoch in range(epochs):
         started = time.time()
-        fn = _epoch_function(params, m, v, step, epoch, seed, pos_weight, batch_size, lr, like)
+        fn = _epoch_function(params, m, v, step, epoch, seed, pos_weight, batch_size, lr, like, tuple(fanout))
         parts = rows.mapInPandas(fn, schema).collect()
         total = sum(r["rows"] for r in parts)
         params = sum(np.asarray(r["params"]) * r["rows"] for r in parts) / total
@@ -246,16 +238,14 @@ def train(rows, pos_weight: float, epochs: int = 20, batch_size: int = 1024, lr:
     return unflatten(params, like), losses
 
 
-def embed(rows, params: dict[str, np.ndarray]):
+def embed(rows, params: dict[str, np.ndarray], fanout=(15, 10)):
     """z(v) for every neighbourhood row, as (node_id, embedding array<float>)."""
-    from pyspark.sql import functions as F
 
     def run(batches):
         for pdf in batches:
             if not len(pdf):
                 continue
-            z, _, _ = forward(params, build_batch(pdf))
+            z, _, _ = forward(params, build_batch(pdf, *fanout))
             yield pd.DataFrame({"node_id": pdf["node_id"], "embedding": list(z.astype(np.float32))})
 
-    out = rows.select(*NEIGHBOURHOOD_COLUMNS).mapInPandas(run, "node_id long, embedding array<float>")
-    return out.withColumn("embedding", F.col("embedding"))
+    return rows.select(*NEIGHBOURHOOD_COLUMNS).mapInPandas(run, "node_id long, embedding array<float>")
