@@ -50,9 +50,11 @@ def ingest_payments(
     partitioned by split, and returns the records read back.
     """
     out_dir = out_dir or run_dir(spark, "ingest_payments")
-    raw = raw_payments(spark, data_dir)
-    pay.quarantined_records(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    valid = pay.with_transaction_id(pay.normalize(pay.valid_records(raw)))
+    # De-duplicate once into the shared folder; quarantine, time cuts and the
+    # final write all read that table instead of shuffling the raw file again.
+    records = pay.one_per_seq(raw_payments(spark, data_dir)).checkpoint(eager=True)
+    records.filter(~pay.complete()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    valid = pay.with_transaction_id(pay.normalize(records.filter(pay.complete())))
     split = pay.split_history(valid, fraction).select(*INGEST_COLUMNS)
     split.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/records")
     back = spark.read.parquet(f"{out_dir}/records")
@@ -198,13 +200,14 @@ def mule_receivers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
 def top_senders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The busiest sending accounts and their share of all valid records."""
     records = canonical_records(spark, data_dir)
-    total = records.count()
     per = records.groupBy("nameOrig").agg(
         F.count("*").alias("records"),
         money_sum("amount").alias("amount_sum"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
-    )
+    ).checkpoint(eager=True)
+    # The total comes from the per-account table, not from another pass over the records.
+    total = per.agg(F.sum("records")).first()[0] or 0
     ranked = _ranked_top(per, k, [F.col("records").desc(), F.col("nameOrig").asc()])
     return ranked.select(
         "rank",
