@@ -31,7 +31,7 @@ def variant(**changes):
     return json.dumps(body).encode()
 
 
-def test_the_reference_message_is_valid(spark):
+def test_a_complete_message_is_valid(spark):
     (row,) = check(spark, [json.dumps(GOOD).encode()])
     assert row.reason is None and row.field is None
     assert row.timestamp == dt.datetime(2024, 1, 1) and row.amount == 10.5 and row.is_fraud == 0
@@ -70,7 +70,7 @@ def test_every_reject_reason(spark):
     ]
 
 
-def test_the_first_bad_field_in_contract_order_is_named(spark):
+def test_the_first_bad_field_in_required_order_is_named(spark):
     (row,) = check(spark, [variant(newbalanceDest=KeyError, amount="x")])
     assert (row.reason, row.field) == ("bad_value", "amount")
 

@@ -1,4 +1,4 @@
-"""Batch and stream rolling windows: the reference's cases plus boundary, ties, lateness and nulls."""
+"""Batch and stream rolling windows: basic cases plus boundary, ties, lateness and nulls."""
 
 import datetime as dt
 
