@@ -38,3 +38,9 @@ def ratio(num: Column, den: Column) -> Column:
 def nan_or_null(col: Column | str) -> Column:
     col = F.col(col) if isinstance(col, str) else col
     return col.isNull() | F.isnan(col)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A naive timestamp truncated to its hour, without passing through the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk import config
-from txnrisk.functions.columns import MONEY_DECIMAL, micros
+from txnrisk.functions.columns import MONEY_DECIMAL, hour_start, micros
 from txnrisk.operators import trees as TR
 from txnrisk.operators.embeddings import attach
 from txnrisk.operators.features import check_features, feature_value, uses_graph
@@ -160,7 +160,7 @@ def score_message_stream(
 
 
 def _hour(col: str = "timestamp"):
-    return F.date_trunc("hour", col).cast("timestamp_ntz").alias("window_start")
+    return hour_start(col).alias("window_start")
 
 
 def stream_alert_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import config
-from txnrisk.functions.columns import ratio
+from txnrisk.functions.columns import hour_start, ratio
 from txnrisk.sources.prediction_log import read_log
 from txnrisk.sources.tables import table_path
 
@@ -43,7 +43,7 @@ def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows, alerts, alert share, mean probability and distinct transactions per hour."""
     log = prediction_log(spark, data_dir)
-    agg = log.groupBy(F.date_trunc("hour", "scored_at").cast("timestamp_ntz").alias("hour")).agg(
+    agg = log.groupBy(hour_start("scored_at").alias("hour")).agg(
         F.count("*").alias("scored"),
         F.count_if(F.col("is_fraud") == 1).alias("alerts"),
         F.avg("fraud_probability").alias("mean_probability"),
