@@ -228,15 +228,12 @@ def amount_quantiles_by_type(spark: SparkSession, data_dir: str, levels=QUANTILE
     records = canonical_records(spark, data_dir).select("type", "isFraud", "amount", "seq", F.lit(1).alias("one"))
     ranked = running(records, order=["amount", "seq"], group=["type", "isFraud"], sums=["one"])
     sizes = records.groupBy("type", "isFraud").agg(F.count("*").alias("records"))
-    # One row per group and level: bounded by the number of categories, so it is broadcast.
+    # One row per group and level; broadcast only when its row count is small.
     wanted = sizes.withColumn("level", F.explode(F.array(*[F.lit(float(q)) for q in levels]))).withColumn(
-        "pos", F.ceil(F.col("level") * F.col("records")).cast("long")
+        "run_one", F.ceil(F.col("level") * F.col("records")).cast("long")
     )
-    picked = ranked.join(
-        F.broadcast(wanted),
-        on=[ranked.type == wanted.type, ranked.isFraud == wanted.isFraud, ranked.run_one == wanted.pos],
-    )
-    return picked.select(wanted.type, wanted.isFraud, "level", "records", F.col("amount").alias("value"))
+    picked = lookup_join(ranked.select("type", "isFraud", "run_one", "amount"), wanted, ["type", "isFraud", "run_one"], "inner")
+    return picked.select("type", "isFraud", "level", "records", F.col("amount").alias("value"))
 
 
 def busiest_24h_windows(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
