@@ -62,6 +62,7 @@ def column_kinds(baseline: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def numeric_stats(counts: DataFrame, kinds: DataFrame) -> DataFrame:
     """Per (grp, numeric column): wasserstein, wasserstein_norm, ks and ks_p."""
+    # Broadcast tables here have one row per compared column, or per group and column.
     num = counts.join(F.broadcast(kinds.filter("numeric").select("column_name", "sd")), "column_name")
     totals = num.groupBy("grp", "column_name").agg(F.sum("nb").alias("n"), F.sum("nc").alias("m"))
     run = running(num, order=["value"], group=["grp", "column_name"], sums=["nb", "nc"], maxes=["value"], exclusive=True)

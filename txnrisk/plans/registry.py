@@ -98,6 +98,7 @@ def tree_ensemble_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     depth = _node_depths(trees).groupBy("run_id").agg(F.max("depth").cast("int").alias("max_depth_reached"))
     runs = read_table(spark, data_dir, "model_runs").select("run_id", "n_trees").distinct()
+    # The registry holds one row per training run, so it is broadcast.
     out = shape.join(depth, "run_id", "left").join(F.broadcast(runs), "run_id", "left")
     return out.select(
         "run_id",
@@ -216,6 +217,7 @@ def compare_models(
     scored = scored.checkpoint(eager=True)
     M.require_scores(scored)
     runs = read_table(spark, data_dir, "model_runs").select("run_id", "model_name", "threshold").distinct()
+    # One registry row per training run: small by nature, so it is broadcast.
     with_t = scored.join(F.broadcast(runs), "run_id", "left")
     p, a = F.col("score") >= F.col("threshold"), F.col("label") == 1
     counts = with_t.groupBy("run_id", "model_name", "threshold").agg(
