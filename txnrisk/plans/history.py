@@ -314,6 +314,34 @@ def rule_flag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def balance_mismatch_profile(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Per exact type: how often balances do not add up, and how often the sender is emptied.
+
+    A sender mismatch is |oldbalanceOrg - amount - newbalanceOrig| > tolerance, a
+    receiver mismatch |oldbalanceDest + amount - newbalanceDest| > tolerance.  An
+    emptied sender had a positive balance and ends at 0; fraud usually does that,
+    so its fraud share shows how much the balance features carry.
+    """
+    records = canonical_records(spark, data_dir)
+    tol = F.lit(float(tolerance))
+    sender = F.abs(F.col("oldbalanceOrg") - F.col("amount") - F.col("newbalanceOrig")) > tol
+    receiver = F.abs(F.col("oldbalanceDest") + F.col("amount") - F.col("newbalanceDest")) > tol
+    emptied = (F.col("oldbalanceOrg") > 0) & (F.col("newbalanceOrig") == 0)
+    fraud = F.col("isFraud") == 1
+    agg = records.groupBy("type").agg(
+        F.count("*").alias("records"),
+        F.count_if(sender).alias("sender_mismatch"),
+        F.count_if(receiver).alias("receiver_mismatch"),
+        F.count_if(emptied).alias("emptied_sender"),
+        F.count_if(emptied & fraud).alias("emptied_fraud"),
+        F.count_if(fraud).alias("fraud"),
+    )
+    return agg.select(
+        "type", "records", "sender_mismatch", "receiver_mismatch", "emptied_sender", "emptied_fraud", "fraud",
+        ratio(F.col("emptied_fraud"), F.col("fraud")).alias("fraud_emptying_share"),
+    )
+
+
 # DuckDB statements that state the same results over the tables as views, used as tests.
 VALID_RECORDS_CTE = """
 rec AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY seq) = 1),
@@ -481,3 +509,17 @@ SELECT type, tn, fp, fn, tp,
   CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall
 FROM c
 """
+
+BALANCE_MISMATCH_PROFILE_SQL = f"""
+WITH {VALID_RECORDS_CTE}
+SELECT type, count(*) AS records,
+  count(*) FILTER (WHERE abs(oldbalanceOrg - amount - newbalanceOrig) > 0.01) AS sender_mismatch,
+  count(*) FILTER (WHERE abs(oldbalanceDest + amount - newbalanceDest) > 0.01) AS receiver_mismatch,
+  count(*) FILTER (WHERE oldbalanceOrg > 0 AND newbalanceOrig = 0) AS emptied_sender,
+  count(*) FILTER (WHERE oldbalanceOrg > 0 AND newbalanceOrig = 0 AND isFraud = 1) AS emptied_fraud,
+  count(*) FILTER (WHERE isFraud = 1) AS fraud,
+  CASE WHEN count(*) FILTER (WHERE isFraud = 1) = 0 THEN 0.0
+       ELSE (count(*) FILTER (WHERE oldbalanceOrg > 0 AND newbalanceOrig = 0 AND isFraud = 1))::DOUBLE
+            / count(*) FILTER (WHERE isFraud = 1) END AS fraud_emptying_share
+FROM valid GROUP BY type
+"""
