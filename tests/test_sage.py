@@ -39,3 +39,19 @@ def test_adam_lowers_the_loss():
         p, m, v = S.adam(p, g, m, v, t)
     last, _ = S.loss_and_grads(p, bt, 1.0)
     assert last < first
+
+
+def test_training_job_laws(spark, small_dir, tmp_path):
+    from txnrisk.plans import graph as PG
+
+    a = PG.train_graph_embeddings(spark, small_dir, epochs=3, out_dir=str(tmp_path / "a"))
+    b = PG.train_graph_embeddings(spark, small_dir, epochs=3, out_dir=str(tmp_path / "b"))
+    ra = {r.account: r.embedding for r in a.collect()}
+    rb = {r.account: r.embedding for r in b.collect()}
+    verts = PG.graph_vertices(spark, small_dir).select("account").collect()
+    assert set(ra) == {r.account for r in verts} and len(ra) == a.count()
+    assert ra == rb
+    assert all(len(v) == 64 and all(np.isfinite(v)) for v in ra.values())
+    losses = [r.loss for r in spark.read.parquet(str(tmp_path / "a" / "losses")).orderBy("epoch").collect()]
+    assert len(losses) == 3 and losses[-1] < losses[0]
+
