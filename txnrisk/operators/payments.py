@@ -77,7 +77,7 @@ def with_transaction_id(records: DataFrame, namespace: str = "payments") -> Data
     return records.withColumn("transaction_id", uuid)
 
 
-def _at_or_before(key: tuple | None) -> Column:
+def at_or_before(key: tuple | None) -> Column:
     """Rows whose (step, seq) is at or before `key`; nothing when key is None."""
     if key is None:
         return F.lit(False)
@@ -103,7 +103,7 @@ def split_records(records: DataFrame, fraction: float = config.TRAIN_FRACTION) -
     train_key, hist_key = nth_keys(keys, TIME_ORDER, lambda n: list(reversed(cut_positions(n, fraction))))
     return records.withColumn(
         "split",
-        F.when(_at_or_before(train_key), "train").when(_at_or_before(hist_key), "test").otherwise("streaming"),
+        F.when(at_or_before(train_key), "train").when(at_or_before(hist_key), "test").otherwise("streaming"),
     )
 
 
@@ -111,4 +111,11 @@ def split_history(records: DataFrame, fraction: float = config.TRAIN_FRACTION) -
     """Add `split`: 'historical' for the first floor(n f) records by time, else 'streaming'."""
     keys = records.select(*TIME_ORDER)
     (hist_key,) = nth_keys(keys, TIME_ORDER, lambda n: [cut_positions(n, fraction)[0]])
-    return records.withColumn("split", F.when(_at_or_before(hist_key), "historical").otherwise("streaming"))
+    return records.withColumn("split", F.when(at_or_before(hist_key), "historical").otherwise("streaming"))
+
+
+def split_train_test(history: DataFrame, fraction: float = config.TRAIN_FRACTION) -> DataFrame:
+    """Add `split`: 'train' for the first floor(h f) rows of a historical table by (time, seq), else 'test'."""
+    keys = history.select(*TIME_ORDER)
+    (key,) = nth_keys(keys, TIME_ORDER, lambda h: [cut_positions(h, fraction)[0]])
+    return history.withColumn("split", F.when(at_or_before(key), "train").otherwise("test"))

@@ -17,7 +17,6 @@ from txnrisk.operators import payments as pay
 from txnrisk.operators import trees as TR
 from txnrisk.operators.embeddings import attach
 from txnrisk.operators.features import check_features, feature_value, uses_graph
-from txnrisk.operators.ordering import nth_keys
 from txnrisk.operators.rolling import rolling_features as add_rolling
 from txnrisk.session import run_dir, shared_dir
 from txnrisk.sources.tables import read_table
@@ -159,15 +158,7 @@ def test_rows(spark: SparkSession, data_dir: str, fraction: float = config.TRAIN
     records = pay.with_transaction_id(canonical_records(spark, data_dir))
     hist = pay.split_history(records, fraction).filter(F.col("split") == "historical").drop("split")
     featured = add_rolling(hist)
-    return _after_train_cut(featured, fraction)
-
-
-def _after_train_cut(hist: DataFrame, fraction: float) -> DataFrame:
-    """Rows of a historical table that lie after its first floor(h f) rows."""
-    keys = hist.select(*pay.TIME_ORDER)
-    # The first floor(h f) rows of the historical table are train.
-    (key,) = nth_keys(keys, pay.TIME_ORDER, lambda h: [pay.cut_positions(h, fraction)[0]])
-    return hist.filter(~pay._at_or_before(key)).withColumn("split", F.lit("test"))
+    return pay.split_train_test(featured, fraction).filter(F.col("split") == "test")
 
 
 BASELINE_COLUMNS = [
