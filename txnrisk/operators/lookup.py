@@ -1,4 +1,11 @@
-"""Key lookups against a table that may or may not be small."""
+"""Key lookups against a table that may or may not be small.
+
+A lookup side with a proven small row count is broadcast.  Otherwise the join
+shuffles, and keys that hold a large share of the probing rows (a busy sender,
+say) are salted: their probing rows are spread over buckets by a hash of the
+row, and only their lookup rows are copied once per bucket.  The hot-key set
+is bounded by 1 / hot_share keys, so it is small enough to hold on the driver.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +14,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side with at most this many rows is broadcast.  Above it the join is
-# shuffled and adaptive execution splits partitions of skewed keys.
+# A lookup side with at most this many rows is broadcast.
 BROADCAST_ROWS = 1_000_000
+# A key holding at least this share of the probing rows is salted.
+HOT_SHARE = 0.01
+SALT_BUCKETS = 64
+_SALT = "_salt"
+
+
+def hot_keys(left: DataFrame, on: Sequence[str], share: float = HOT_SHARE) -> list[tuple]:
+    """Keys of `left` holding at least `share` of its rows (at most 1 / share of them)."""
+    counts = left.groupBy(*on).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    rows = counts.filter(F.col("count") >= F.lit(share * total)).collect() if total else []
+    return [tuple(r[c] for c in on) for r in rows]
+
+
+def _is_hot(on: Sequence[str], keys: list[tuple]):
+    cond = F.lit(False)
+    for key in keys:
+        match = F.lit(True)
+        for c, v in zip(on, key):
+            match = match & (F.col(c) == F.lit(v)) if v is not None else match & F.col(c).isNull()
+        cond = cond | match
+    return cond
 
 
 def lookup_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "left", max_rows: int = BROADCAST_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str] | str,
+    how: str = "left",
+    max_rows: int = BROADCAST_ROWS,
+    hot_share: float = HOT_SHARE,
+    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Join `left` to a lookup table, broadcasting it only when its row count is proven small."""
+    """Join `left` to a lookup table: broadcast when proven small, else shuffle with hot keys salted."""
+    on = [on] if isinstance(on, str) else list(on)
     if right.count() <= max_rows:
-        right = F.broadcast(right)
-    return left.join(right, on=on, how=how)
+        return left.join(F.broadcast(right), on=on, how=how)
+    hot = hot_keys(left, on, hot_share)
+    if not hot:
+        return left.join(right, on=on, how=how)
+    is_hot = _is_hot(on, hot)
+    # A hash of the whole row is deterministic, so a retried task sends each row to the same bucket.
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = left.withColumn(_SALT, F.when(is_hot, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+    salted_right = right.withColumn(
+        _SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
+    )
+    return salted_left.join(salted_right, on=[*on, _SALT], how=how).drop(_SALT)
