@@ -113,8 +113,9 @@ def sample_neighbors(edge_df: DataFrame, fanout=(15, 10), seed: int = 42) -> Dat
     hop1 = sample_in_edges(e, k1, seed)
     hop2_pool = sample_in_edges(e, k2, seed + 1)
     firsts = hop1.select(F.col("dst").alias("seed_node"), "edge_id", "src", "dst", F.lit(1).alias("hop"))
-    mids = hop1.select(F.col("dst").alias("seed_node"), F.col("src").alias("mid")).distinct()
-    seconds = mids.join(hop2_pool, mids.mid == hop2_pool.dst).select(
+    mids = hop1.select(F.col("dst").alias("seed_node"), F.col("src").alias("dst")).distinct()
+    # A hub sender is the middle vertex of many seeds; the lookup join salts such keys.
+    seconds = lookup_join(mids, hop2_pool, "dst", "inner").select(
         "seed_node", "edge_id", "src", "dst", F.lit(2).alias("hop")
     )
     return firsts.unionByName(seconds).select("seed_node", "hop", "edge_id", "src", "dst")
@@ -147,7 +148,7 @@ def mean_layer(node_vecs: DataFrame, edge_df: DataFrame, a, b, c, relu: bool) ->
     """
     n_in = len(a[0])
     cols = [f"v{j}" for j in range(n_in)]
-    msgs = edge_df.select("src", "dst").join(node_vecs.withColumnRenamed("node_id", "src"), "src")
+    msgs = lookup_join(edge_df.select("src", "dst"), node_vecs.withColumnRenamed("node_id", "src"), "src", "inner")
     means = msgs.groupBy(F.col("dst").alias("node_id")).agg(*[F.avg(cn).alias(f"m{j}") for j, cn in enumerate(cols)])
     both = node_vecs.join(means, "node_id", "left")
     m = [F.coalesce(F.col(f"m{j}"), F.lit(0.0)) for j in range(n_in)]

@@ -165,12 +165,15 @@ def neighbourhoods(vertex_table, sample):
     """
     from pyspark.sql import functions as F
 
+    from txnrisk.operators.lookup import lookup_join
+
     x = vertex_table.select("node_id", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))).alias("x"))
-    hop1 = sample.filter(F.col("hop") == 1).join(x.withColumnRenamed("node_id", "src"), "src")
+    xs = x.withColumnRenamed("node_id", "src")
+    hop1 = lookup_join(sample.filter(F.col("hop") == 1), xs, "src", "inner")
     h1 = hop1.groupBy("seed_node").agg(
         F.sort_array(F.collect_list(F.struct("edge_id", "src", "x"))).alias("h1")
     )
-    hop2 = sample.filter(F.col("hop") == 2).join(x.withColumnRenamed("node_id", "src"), "src")
+    hop2 = lookup_join(sample.filter(F.col("hop") == 2), xs, "src", "inner")
     h2 = hop2.groupBy("seed_node").agg(F.sort_array(F.collect_list(F.struct("dst", "edge_id", "x"))).alias("h2"))
     rows = vertex_table.select("node_id", "label").join(x, "node_id")
     rows = rows.join(h1.withColumnRenamed("seed_node", "node_id"), "node_id", "left").join(
