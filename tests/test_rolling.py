@@ -4,7 +4,6 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from txnrisk.operators.rolling import rolling_features
 from txnrisk.streaming.state import WINDOW_US, _advance

@@ -22,8 +22,12 @@ from txnrisk.session import shared_dir
 _PART = "_part"
 
 
-def range_parts(df: DataFrame, rows_per_part: int = 2_000_000) -> int:
-    """Number of range partitions: the session's parallelism, more for big inputs."""
+def range_parts(df: DataFrame) -> int:
+    """Number of range partitions: the larger of the shuffle partitions and the default parallelism.
+
+    A cluster sizes `spark.sql.shuffle.partitions` for its data, so range
+    partitions grow with it.
+    """
     spark = df.sparkSession
     base = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return base
