@@ -52,7 +52,7 @@ def nth_keys(df: DataFrame, order: Sequence[str], positions, parts: int | None =
     counts = sorted((r[0], r[1]) for r in keyed.groupBy(_PART).count().collect())
     if callable(positions):
         positions = positions(sum(n for _, n in counts))
-    result: list[tuple | None] = []
+    located: list[tuple[int, int] | None] = []
     for pos in positions:
         before = 0
         found = None
@@ -61,13 +61,20 @@ def nth_keys(df: DataFrame, order: Sequence[str], positions, parts: int | None =
                 found = (part, pos - before)
                 break
             before += n
-        if found is None:
-            result.append(None)
-            continue
-        part, local = found
-        row = keyed.filter(F.col(_PART) == part).orderBy(*order).offset(local - 1).limit(1).collect()[0]
-        result.append(tuple(row[c] for c in order))
-    return result
+        located.append(found)
+    wanted = sorted({loc for loc in located if loc is not None})
+    keys: dict[tuple[int, int], tuple] = {}
+    if wanted:
+        # One job: number the rows of the few partitions that hold a wanted position.
+        numbered = keyed.filter(F.col(_PART).isin(sorted({p for p, _ in wanted}))).withColumn(
+            "_rn", F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
+        )
+        hit = F.lit(False)
+        for part, local in wanted:
+            hit = hit | ((F.col(_PART) == part) & (F.col("_rn") == local))
+        for r in numbered.filter(hit).collect():
+            keys[(r[_PART], r["_rn"])] = tuple(r[c] for c in order)
+    return [None if loc is None else keys[loc] for loc in located]
 
 
 def running(
