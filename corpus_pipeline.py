@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.llm import byte_pair, jobs, mixing, simhash
+from txnrisk.llm import byte_pair, jobs, line_dedup, mixing, quality, simhash
 from txnrisk.session import run_dir
 from txnrisk.sources.tables import table_path
 
 
+def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Reject repetitive, short and depleted documents, and remove lines that a source puts on many documents."""
+    return quality.keep_good(docs, quality.judge_documents(docs))
+
+
+def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove lines that nearly repeat an earlier line, and documents that consist of such lines."""
+    return line_dedup.drop_repeats(docs, line_dedup.repeated_lines(docs))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near copies, the one with the smallest id."""
     groups = simhash.near_duplicates(docs, width=4, radius=4)
@@ -28,6 +38,8 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality rules", quality_rules),
+    ("repeated lines", repeated_lines),
     ("near duplicates", near_duplicates),
     ("source mix", source_mix),
     ("tokens", tokens),

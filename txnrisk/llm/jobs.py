@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import byte_pair, mixing, simhash
+from txnrisk.llm import byte_pair, embedding_dedup, line_dedup, mixing, passages, quality, simhash
 from txnrisk.sources.tables import table_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -26,6 +26,27 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, data_dir), width=4, radius=4)
 
 
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, and whether it passes the repetition rules and keeps enough own lines."""
+    judged = quality.judge_documents(_documents(spark, data_dir))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.coalesce("common_lines", F.array().cast("array<int>")).alias("common_lines"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that nearly repeat an earlier line of any document."""
+    return line_dedup.repeated_lines(_documents(spark, data_dir)).drop("key")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at weights 3, 1, 2 and 150 % of all words."""
     mix = mixing.mix_sources(_documents(spark, data_dir), weights=(3.0, 1.0, 2.0), budget=1.5, repeats=2)
@@ -50,3 +71,14 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
     decoded = byte_pair.decode(digested, encoder)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that every document loses when all passages of 35 or more repeated words go, and a digest of the rest."""
+    cleaned = passages.remove_repeats(_documents(spark, data_dir), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings: cosine of 0.98 or more within a label."""
+    return embedding_dedup.near_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")), cosine=0.98)
