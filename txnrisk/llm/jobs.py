@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import byte_pair, embedding_dedup, line_dedup, mixing, passages, quality, simhash
+from txnrisk.llm import byte_pair, embedding_dedup, html_text, language, line_dedup, mixing, passages, quality, simhash
 from txnrisk.sources.tables import table_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -26,6 +26,24 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, data_dir), width=4, radius=4)
 
 
+def _part(parts: int):
+    """A document's part of a fixed split by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones; the others are held out."""
+    docs = _documents(spark, data_dir)
+    profiles = language.learn_profiles(docs.filter(_part(3) != 1))
+    return language.identify(docs.select("doc_id", (_part(3) == 1).alias("held_out"), "text"), profiles)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, and whether it passes the repetition rules and keeps enough own lines."""
     judged = quality.judge_documents(_documents(spark, data_dir))
