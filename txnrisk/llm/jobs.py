@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import byte_pair, embedding_dedup, html_text, language, line_dedup, mixing, passages, quality, simhash
+from txnrisk.llm import (
+    byte_pair,
+    embedding_dedup,
+    html_text,
+    language,
+    line_dedup,
+    mixing,
+    passages,
+    quality,
+    simhash,
+    text_model,
+)
 from txnrisk.sources.tables import table_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -44,6 +55,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine tenths of them; the others are held out."""
+    scored = text_model.score_texts(_documents(spark, data_dir), _part(10) != 0)
+    held_out = (~F.col("learned")).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, and whether it passes the repetition rules and keeps enough own lines."""
     judged = quality.judge_documents(_documents(spark, data_dir))

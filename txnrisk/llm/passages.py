@@ -37,12 +37,15 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _codes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(SEED)), dtype=np.uint64, count=len(words))
+
+
 class Hashes:
-    """Hashes of word ranges of one text, from running sums of word hashes times powers of a base."""
+    """Hashes of ranges of a sequence of 64-bit codes, from running sums of codes times powers of a base."""
 
-    def __init__(self, words: list[bytes]):
-        n = len(words)
-        codes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(SEED)), dtype=np.uint64, count=n)
+    def __init__(self, codes: np.ndarray):
+        n = len(codes)
         powers = np.full(n + 1, _BASE)
         inverse = np.full(n + 1, _BASE_INVERSE)
         powers[0] = inverse[0] = 1
@@ -71,7 +74,7 @@ def paths(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     if len(words) < window:
         return (np.empty(0, np.int32),) * 2 + (np.empty(0, np.uint64),) * 2
     size = window // 2 + 1
-    hashes = Hashes(words)
+    hashes = Hashes(_codes(words))
     places = np.arange(len(words) - size + 1)
     keys = hashes.ranges(places, places + size)
     anchor = _smallest(keys, window - size + 1)
@@ -111,7 +114,7 @@ def _text_windows(texts: DataFrame, window: int) -> DataFrame:
                 for key, text, spans in zip(*(batch.column(i) for i in range(3))):
                     words = text.as_py().split()
                     at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans.as_py()])
-                    hashes = Hashes(words)
+                    hashes = Hashes(_codes(words))
                     middle = at + window // 2
                     keys.append(np.full(len(at), key.as_py()))
                     places.append(at)
