@@ -8,6 +8,9 @@ of each set does not rule it out.  What is left is verified on the whole sets.
 Many near copies of one line would pair up with each other, so every line is first
 tried against the earliest line that has the same rare word; only lines without a
 match there go through the full join.
+
+Once sorted, words are held as 31-bit hashes; two given words share one with a
+probability of one in two billion.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ RARITY_CLASSES = 1 << 16
 # Rarest words of a line that are tried against the earliest line first.
 QUICK_WORDS = 3
 _HASH_BITS = 56
+# Pairs up to this number (16 bytes each) are broadcast to pick out the sets that they name.
+BROADCAST_PAIRS = 1_000_000
 
 
 def _rarity(docs: DataFrame, text_col: str) -> Column:
@@ -68,10 +73,15 @@ def _possible(a: str, b: str, similarity: float) -> Column:
     )
 
 
-def _later(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _later(pairs: DataFrame, sets: DataFrame, similarity: float, path: str) -> DataFrame:
     """Of every pair (a, b) of sets that is similar enough on the whole sets, the one that first occurs later."""
+    pairs.write.parquet(path)
+    pairs = pairs.sparkSession.read.parquet(path)
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set"))
-    both = ends.join(sets.select("set", "first", "words"), "set").groupBy("a", "b")
+    named = sets.select("set", "first", "words")
+    if pairs.count() <= BROADCAST_PAIRS:
+        named = named.join(F.broadcast(ends.select("set").distinct()), "set", "left_semi")
+    both = ends.join(named, "set").groupBy("a", "b")
     pair = both.agg(F.min(F.struct("first", "set", "words")).alias("x"), F.max(F.struct("first", "set", "words")).alias("y"))
     shared = F.size(F.array_intersect("x.words", "y.words"))
     union = F.size("x.words") + F.size("y.words") - shared
@@ -101,7 +111,8 @@ def repeated_lines(
         "id", "key", F.posexplode(F.transform(lines(F.col("text")), lambda line: _word_set(line, rarity))).alias("line", "words")
     ).filter(F.size("words") >= min_words)
     occurrence = F.struct("id", "line", "key")
-    first = found.groupBy(F.xxhash64("words").alias("set")).agg(F.min(F.struct(occurrence.alias("first"), "words")).alias("s"))
+    short = F.transform("words", lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("words")
+    first = found.groupBy(F.xxhash64("words").alias("set")).agg(F.min(F.struct(occurrence.alias("first"), short)).alias("s"))
     first.select("set", "s.first", "s.words", _parity(F.col("s.words")).alias("parity")).write.parquet(f"{out}/sets")
     sets = spark.read.parquet(f"{out}/sets")
 
@@ -113,7 +124,7 @@ def repeated_lines(
     row = F.struct("set", "parity", "size", "place")
     tried = quick.select(row.alias("x"), F.first(row).over(earliest).alias("y"))
     pairs = tried.filter("x.set != y.set").filter(_possible("x", "y", similarity))
-    matched = _later(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, similarity)
+    matched = _later(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, similarity, f"{out}/quick")
     matched.write.parquet(f"{out}/matched")
     matched = spark.read.parquet(f"{out}/matched")
 
@@ -127,7 +138,7 @@ def repeated_lines(
     met = prefixes.alias("x").join(
         prefixes.alias("y"), (F.col("x.word") == F.col("y.word")) & open_pair & _possible("x", "y", similarity)
     )
-    rest = _later(met.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, similarity)
+    rest = _later(met.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, similarity, f"{out}/pairs")
     staying = sets.select("set", "first").join(matched.union(rest), "set", "left_anti")
     kept = staying.groupBy(F.col("first.key").alias("kept_key")).agg(F.collect_list("first.line").alias("kept"))
 
