@@ -24,8 +24,6 @@ from txnrisk.session import run_dir, shared_dir
 
 # Words are counted in this many hashed classes; the table of counts is a constant of fixed size.
 RARITY_CLASSES = 1 << 16
-# Rarest words of a line that are tried against the earliest line first.
-QUICK_WORDS = 3
 _HASH_BITS = 56
 # Pairs up to this number (16 bytes each) are broadcast to pick out the sets that they name.
 BROADCAST_PAIRS = 1_000_000
@@ -118,8 +116,8 @@ def repeated_lines(
 
     length = F.floor(F.size("words") * (1 - similarity) + 1e-6).cast("int") + 1
     size = F.size("words").alias("size")
-    rarest = F.slice("words", F.lit(1), F.least(length, F.lit(QUICK_WORDS)))
-    quick = sets.select("set", "first", "parity", size, F.posexplode(rarest).alias("place", "word"))
+    rarest = F.posexplode(F.slice("words", F.lit(1), length)).alias("place", "word")
+    quick = sets.select("set", "first", "parity", size, rarest)
     earliest = Window.partitionBy("word").orderBy("first", "set").rowsBetween(Window.unboundedPreceding, 0)
     row = F.struct("set", "parity", "size", "place")
     tried = quick.select(row.alias("x"), F.first(row).over(earliest).alias("y"))
@@ -130,9 +128,7 @@ def repeated_lines(
 
     flagged = sets.join(matched.withColumn("done", F.lit(True)), "set", "left")
     done = F.coalesce("done", F.lit(False)).alias("done")
-    prefixes = flagged.select(
-        "set", "parity", size, done, F.posexplode(F.slice("words", F.lit(1), length)).alias("place", "word")
-    )
+    prefixes = flagged.select("set", "parity", size, done, rarest)
     # The condition names both sides, so both read the same shuffled rows.
     open_pair = F.when(F.col("x.done") & F.col("y.done"), False).otherwise(F.col("x.set") < F.col("y.set"))
     met = prefixes.alias("x").join(
