@@ -86,12 +86,8 @@ def test_sampling_respects_caps_and_seed(spark):
     assert full == 130
 
 
-def test_two_hop_exposure_counts_distinct_fraud_accounts(spark):
-    from txnrisk.plans import graph as PG
-
+def test_both_ends_of_a_fraud_edge_are_labelled(spark):
     w = spark.createDataFrame(
         [(1, "F1", "U", 1.0, 1), (2, "F1", "U", 1.0, 0), (3, "U", "V", 1.0, 0), (4, "F1", "V", 1.0, 0), (5, "V", "V", 1.0, 0)], WIN
     )
-    labels = G.node_stats(w)
-    assert {r.account: r.label for r in labels.collect()} == {"F1": 1, "U": 1, "V": 0}
-    del PG
+    assert {r.account: r.label for r in G.node_stats(w).collect()} == {"F1": 1, "U": 1, "V": 0}

@@ -17,22 +17,15 @@ def batch(spark, rows):
     return [r.txn_count_24h for r in out], [r.amount_sum_24h for r in out]
 
 
-def test_a_row_is_outside_its_own_window(spark):
-    assert batch(spark, [(0, "A", 0, 100.0), (1, "A", 1, 50.0)]) == ([0, 1], [0.0, 100.0])
+def test_windows_slide_over_uneven_gaps(spark):
+    # Hours 3, 10, 26, 30, 51 of one account: the window holds one, then two, then two, then one earlier row.
+    rows = [(i, "shop", hour, 2.0**i) for i, hour in enumerate([3, 10, 26, 30, 51])]
+    assert batch(spark, rows) == ([0, 1, 2, 2, 1], [0.0, 1.0, 3.0, 6.0, 8.0])
 
 
-def test_a_row_25_hours_old_has_expired(spark):
-    assert batch(spark, [(0, "A", 0, 100.0), (1, "A", 25, 50.0)])[0] == [0, 0]
-
-
-def test_accounts_are_independent(spark):
-    rows = [(0, "A", 0, 100.0), (1, "B", 0, 999.0), (2, "A", 1, 50.0)]
-    assert batch(spark, rows) == ([0, 0, 1], [0.0, 0.0, 100.0])
-
-
-def test_every_row_is_kept_once(spark):
-    rows = [(0, "B", 0, 1.0), (1, "A", 0, 2.0), (2, "B", 0, 3.0)]
-    assert len(batch(spark, rows)[0]) == 3
+def test_interleaved_accounts_keep_their_own_history(spark):
+    rows = [(0, "x", 7, 5.0), (1, "y", 8, 70.0), (2, "z", 8, 1.0), (3, "x", 9, 6.0), (4, "y", 31, 80.0), (5, "x", 33, 7.0)]
+    assert batch(spark, rows) == ([0, 0, 0, 1, 1, 1], [0.0, 0.0, 0.0, 5.0, 70.0, 6.0])
 
 
 def test_exactly_24_hours_older_counts(spark):
@@ -110,7 +103,7 @@ def test_stream_query_survives_a_restart(spark, tmp_path):
     spark.createDataFrame(rows[:3], MESSAGES).coalesce(1).write.parquet(str(topic / "part1"))
     out = str(tmp_path / "run")
     def run():
-        src = stream_topic(spark, str(topic / "*"))
+        src = stream_topic(spark, str(topic / "*"), max_files=1)
         return run_available(rolling_stream(valid_messages(src)), out)
     run()
     spark.createDataFrame(rows[3:], MESSAGES).coalesce(1).write.parquet(str(topic / "part2"))

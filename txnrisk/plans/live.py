@@ -15,16 +15,17 @@ from txnrisk.plans.registry import packed_run, resolve_run
 from txnrisk.session import run_dir
 from txnrisk.sources.messages import read_topic, stream_topic
 from txnrisk.sources.prediction_log import write_log
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import read_table, table_path
 from txnrisk.streaming import jobs as SJ
 from txnrisk.streaming.state import WINDOW_US
 
-TOPIC_FILE = "payment_messages.parquet"
+# Message columns that the scoring stream keeps beside the features.
+SCORED_FIELDS = ("published_at", "transaction_id", "receiver_id", "merchant_category", *config.BALANCES)
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed topic of `data_dir` as a stream from its earliest delivery."""
-    return stream_topic(spark, data_dir, TOPIC_FILE)
+    return stream_topic(spark, table_path(data_dir, "payment_messages"))
 
 
 def read_message_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,22 +113,25 @@ def rolling_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_COLUMNS = [*POSITION, "transaction_id", "account_id", "txn_count_24h", "amount_sum_24h", "fraud_probability", "predicted_fraud"]
 
 
-def scored_stream(spark: SparkSession, data_dir: str, run_id: str | None, threshold: float) -> DataFrame:
-    """Valid deliveries with stream features, scored by a registered run; the model loads once here."""
+def batch_scorer(spark: SparkSession, data_dir: str, run_id: str | None, threshold: float):
+    """A function that scores deliveries with stream features by a registered run; the model loads once here.
+
+    It takes one micro-batch as an ordinary table, so embeddings are looked up there whatever their number.
+    """
     if not 0.0 <= threshold <= 1.0:
         raise ValueError("threshold must lie in [0, 1]")
-    run_id = resolve_run(spark, data_dir, run_id)
-    packed = packed_run(spark, data_dir, run_id)
-    valid = valid_messages(topic_stream(spark, data_dir))
-    feats = SJ.rolling_stream(valid.select("account_id", "published_at", *POSITION, "timestamp", "amount"))
-    rows = feats.join(valid.drop("account_id", "timestamp", "amount"), list(POSITION))
-    if uses_graph(packed.features):
-        rows = attach(rows, read_table(spark, data_dir, "account_embeddings"))
+    packed = packed_run(spark, data_dir, resolve_run(spark, data_dir, run_id))
     prob = TR.probability_udf([packed], feature_value)[0]
     cats = {f"merchant_category_{c}": feature_value(f"merchant_category_{c}") for c in config.SERVED_CATEGORIES}
-    return rows.withColumns(cats).withColumn("fraud_probability", prob).withColumn(
-        "predicted_fraud", (F.col("fraud_probability") >= F.lit(threshold)).cast("int")
-    )
+
+    def score(rows: DataFrame) -> DataFrame:
+        if uses_graph(packed.features):
+            rows = attach(rows, read_table(spark, data_dir, "account_embeddings"))
+        return rows.withColumns(cats).withColumn("fraud_probability", prob).withColumn(
+            "predicted_fraud", (F.col("fraud_probability") >= F.lit(threshold)).cast("int")
+        )
+
+    return score
 
 
 def score_message_stream(
@@ -141,7 +145,11 @@ def score_message_stream(
     out_dir = out_dir or run_dir(spark, "score_stream")
     rejects = rejected_messages(topic_stream(spark, data_dir))
     SJ.run_available(rejects, f"{out_dir}/rejects")
-    scored = scored_stream(spark, data_dir, run_id, threshold)
+    score = batch_scorer(spark, data_dir, run_id, threshold)
+    valid = valid_messages(topic_stream(spark, data_dir))
+    features = SJ.rolling_stream(
+        valid.select("account_id", *POSITION, "timestamp", "amount", *SCORED_FIELDS), carry=SCORED_FIELDS
+    )
     log_cols = [
         "transaction_id", F.col("published_at").alias("scored_at"), *config.NUMERIC_FEATURES,
         *[f"merchant_category_{c}" for c in config.SERVED_CATEGORIES], "fraud_probability",
@@ -149,13 +157,13 @@ def score_message_stream(
     ]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = score(batch).persist()
         # Each micro-batch lands under its own id, so a replayed batch overwrites itself.
         batch.select(*SCORE_COLUMNS, "timestamp", "amount").write.mode("overwrite").parquet(f"{out_dir}/scores/batch={batch_id}")
         write_log(batch.select(*log_cols), f"{out_dir}/prediction_log/batch={batch_id}")
         batch.unpersist()
 
-    SJ.run_available_batches(scored, f"{out_dir}/scores_query", sink)
+    SJ.run_available_batches(features, f"{out_dir}/scores_query", sink)
     return spark.read.parquet(f"{out_dir}/scores").select(*SCORE_COLUMNS)
 
 

@@ -70,7 +70,7 @@ def message_values(records: DataFrame) -> DataFrame:
         F.col("receiver_id"),
         "amount",
         "merchant_category",
-        F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
+        F.substring(F.replace(F.col("timestamp").cast("string"), F.lit(" "), F.lit("T")), 1, 19).alias("timestamp"),
         (F.col("is_fraud") == 1).alias("is_fraud"),
         *config.BALANCES,
     )
@@ -89,9 +89,13 @@ def published_messages(spark: SparkSession, data_dir: str, fraction: float = con
 
 def publish_transaction_messages(
     spark: SparkSession, data_dir: str, fraction: float = config.TRAIN_FRACTION, out_dir: str | None = None,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Write account-keyed messages to a message folder, in time order within each key."""
+    """Write account-keyed messages to a message folder, in time order within each key.
+
+    The topic has as many partitions as the session shuffles to, unless `partitions` says otherwise.
+    """
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     msgs = published_messages(spark, data_dir, fraction)
     out_dir = out_dir or run_dir(spark, "published_messages")
     # All messages of one key go to one topic partition, ordered by their key position.
@@ -112,7 +116,7 @@ def message_roundtrip_check(spark: SparkSession, data_dir: str, fraction: float
     """Publish the streaming split, parse it back and count records that do not survive unchanged."""
     records = streaming_scoring_rows(spark, data_dir, fraction).checkpoint(eager=True)
     msgs = message_values(records).select(
-        F.col("seq").cast("int").alias("topic_partition"), F.col("seq").alias("topic_offset"), "msg_key", "msg_value"
+        F.lit(0).alias("topic_partition"), F.col("seq").alias("topic_offset"), "msg_key", "msg_value"
     )
     checked = validate(msgs).checkpoint(eager=True)
     parsed = accepted(checked)

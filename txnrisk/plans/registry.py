@@ -75,8 +75,11 @@ def _node_depths(trees: DataFrame) -> DataFrame:
             .select("run_id", "tree_id", "node_id", F.lit(depth).alias("depth"))
             .distinct()
         )
+        # In a damaged dump a node may lead back to an earlier one.
+        for seen in levels:
+            nxt = nxt.join(seen, ["run_id", "tree_id", "node_id"], "left_anti")
         nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty() or depth > 256:
+        if nxt.isEmpty():
             break
         levels.append(nxt)
         level = nxt

@@ -17,12 +17,17 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_messages")
 
 
-def stream_topic(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """The landed topic as a stream from its earliest file; new files are picked up as they land."""
-    reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", file_pattern)
+def stream_topic(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The landed topic, one file or a folder of them, as a stream from its earliest file.
+
+    New files are picked up as they land; a micro-batch reads at most `max_files` of them.
+    """
+    reader = spark.readStream.schema(MESSAGES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A stream takes a single file only as a pattern; this one matches the path alone.
+    pattern = path if any(c in path for c in "*?[{") else f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
+    return reader.parquet(pattern)
 
 
 def stream_kafka(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:

@@ -37,5 +37,8 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def write_log(scored: DataFrame, path: str) -> None:
-    """Append scored rows as JSON lines, keeping microsecond timestamps."""
-    scored.write.mode("append").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+    """Write one batch's scored rows as JSON lines, keeping microsecond timestamps.
+
+    `path` is the batch's own folder; a batch that runs again replaces what it wrote.
+    """
+    scored.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)

@@ -40,10 +40,13 @@ def run_available_batches(stream: DataFrame, out_dir: str, handler, mode: str =
     query.awaitTermination()
 
 
-def rolling_stream(valid: DataFrame, strict: bool = False, window_us: int = WINDOW_US) -> DataFrame:
-    """Per-account rolling features of valid deliveries, one row per delivery."""
+def rolling_stream(
+    valid: DataFrame, strict: bool = False, window_us: int = WINDOW_US, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per-account rolling features of valid deliveries, one row per delivery; `carry` names further columns to keep."""
+    kept = "".join(f", {name} {valid.schema[name].dataType.simpleString()}" for name in carry)
     out = valid.groupBy("account_id").applyInPandasWithState(
-        rolling_function(strict, window_us), FEATURE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        rolling_function(strict, window_us, carry=carry), FEATURE_SCHEMA + kept, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     # A computed projection after the state operator keeps its rows in the row format
     # that later shuffles and joins expect.

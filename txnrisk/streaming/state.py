@@ -80,8 +80,8 @@ def _load(state):
     return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float64)
 
 
-def rolling_function(strict: bool = False, window_us: int = WINDOW_US, evict: bool = False):
-    """State function for ``applyInPandasWithState`` emitting one feature row per delivery."""
+def rolling_function(strict: bool = False, window_us: int = WINDOW_US, evict: bool = False, carry: tuple[str, ...] = ()):
+    """State function for ``applyInPandasWithState`` emitting one feature row per delivery, with the columns in `carry`."""
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if evict and state.hasTimedOut:
@@ -107,6 +107,7 @@ def rolling_function(strict: bool = False, window_us: int = WINDOW_US, evict: bo
                 "txn_count_24h": counts,
                 "amount_sum_24h": sums,
             }
+            | {name: pdf[name] for name in carry}
         )
 
     return step
