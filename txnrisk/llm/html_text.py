@@ -135,6 +135,9 @@ def main_text(html: str | None) -> list[str]:
     """The blocks of a page's main text, in page order."""
     if not html:
         return []
+    cut = html.rfind("<")
+    if html.find(">", cut) < 0 and re.match("[a-zA-Z/!]", html[cut + 1 : cut + 2]):
+        html = html[:cut]  # a page that ends within a tag
     parser = Blocks()
     parser.feed(html)
     parser.close()

@@ -3,8 +3,9 @@
 Lines are normalised and hashed, and for every line the distinct documents of its
 host are counted.  Lines above the limit are boilerplate and are removed; a
 document that has too little left is rejected.  Copies of a document would make
-all its lines look common, so a document is identified by the smallest hash among
-its lines: exact copies count once, and near copies mostly do.
+all its lines look common, so for every line a document is identified by the
+smallest hash among its other lines: exact copies count once, and near copies
+mostly do.
 """
 
 from __future__ import annotations
@@ -109,9 +110,12 @@ def judge_documents(
     """
     shared_dir(docs.sparkSession)
     measured = _measured(docs, id_col, text_col, host_col).checkpoint()
-    identity = F.array_min(F.transform("lines", lambda x: x["hash"]))
-    seen = measured.select(
-        "host", identity.alias("document"), F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("hash")
+    hashes = F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["hash"])))
+    smallest, next_one = F.get("hashes", F.lit(0)), F.get("hashes", F.lit(1))
+    seen = (
+        measured.select("host", hashes.alias("hashes"))
+        .select("host", smallest.alias("smallest"), next_one.alias("next_one"), F.explode("hashes").alias("hash"))
+        .select("host", "hash", F.when(F.col("hash") == F.col("smallest"), F.col("next_one")).otherwise(F.col("smallest")).alias("document"))
     )
     common = (
         seen.distinct()
