@@ -75,15 +75,18 @@ def _later(pairs: DataFrame, sets: DataFrame, similarity: float, path: str) -> D
     """Of every pair (a, b) of sets that is similar enough on the whole sets, the one that first occurs later."""
     pairs.write.parquet(path)
     pairs = pairs.sparkSession.read.parquet(path)
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set"))
     named = sets.select("set", "first", "words")
     if pairs.count() <= BROADCAST_PAIRS:
-        named = named.join(F.broadcast(ends.select("set").distinct()), "set", "left_semi")
-    both = ends.join(named, "set").groupBy("a", "b")
-    pair = both.agg(F.min(F.struct("first", "set", "words")).alias("x"), F.max(F.struct("first", "set", "words")).alias("y"))
-    shared = F.size(F.array_intersect("x.words", "y.words"))
-    union = F.size("x.words") + F.size("y.words") - shared
-    return pair.filter(shared >= union * similarity - 1e-9).select(F.col("y.set").alias("set")).distinct()
+        in_pairs = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        named = named.join(F.broadcast(in_pairs), "set", "left_semi")
+    both = pairs
+    for end in ("a", "b"):
+        both = both.join(named.select(*(F.col(c).alias(f"{end}_{c}") for c in named.columns)), F.col(end) == F.col(f"{end}_set"))
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    union = F.size("a_words") + F.size("b_words") - shared
+    order = [F.struct(F.col(f"{end}_first").alias("first"), F.col(end).alias("set")) for end in ("a", "b")]
+    later = F.greatest(*order)["set"]
+    return both.filter(shared >= union * similarity - 1e-9).select(later.alias("set")).distinct()
 
 
 def repeated_lines(
