@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnrisk.llm.shared import share
+
 # The characters with Unicode's White_Space property, as the body of a character class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Kept answers about token pairs and kept pieces; a full store is emptied and fills again, which costs time, not results.
@@ -272,10 +274,10 @@ def encode(docs: DataFrame, encoder: Encoder, text_col: str = "text", ids_col: s
 
     All rows and columns stay.  A column already named `ids_col` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
 
     def make(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(t) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
+        ids = [shared().encode(t) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
@@ -284,10 +286,10 @@ def encode(docs: DataFrame, encoder: Encoder, text_col: str = "text", ids_col: s
 
 def decode(docs: DataFrame, encoder: Encoder, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add the text of every row's token ids; null ids give an empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
 
     def make(ids: pa.Array) -> pa.Array:
-        texts = (shared.value.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids)
+        texts = (shared().decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids)
         return pa.array(texts, pa.string())
 
     return _with_column(docs, ids_col, text_col, T.StringType(), make)

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.llm.shared import share
+
 # N-grams in a profile, and texts per language that profiles are learned from.
 PROFILE = 400
 LEARN_TEXTS = 5000
@@ -112,7 +114,7 @@ def identify(docs: DataFrame, profiles: DataFrame, text_col: str = "text") -> Da
     already named lang_pred or score.  Profiles hold `PROFILE` rows per language, so
     they fit on the driver.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Profiles(profiles.collect()))
+    shared = share(docs.sparkSession, Profiles(profiles.collect()))
     kept = [c for c in docs.columns if c not in (text_col, "lang_pred", "score")]
     rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text_col}`").alias("_text"))
 
@@ -121,7 +123,7 @@ def identify(docs: DataFrame, profiles: DataFrame, text_col: str = "text") -> Da
         for whole in batches:
             for start in range(0, whole.num_rows, OUT_ROWS):
                 batch = whole.slice(start, OUT_ROWS)
-                found = [shared.value.predict(t.as_py(), letters) for t in batch.column(len(kept))]
+                found = [shared().predict(t.as_py(), letters) for t in batch.column(len(kept))]
                 lang, score = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[: len(kept)], pa.array(lang), pa.array(score)], [*kept, "lang_pred", "score"]
