@@ -14,6 +14,8 @@ TABLES = (
     "prediction_log",
     "drift_reference",
     "account_embeddings",
+    "earlier_embeddings",
+    "scoring_times",
     "model_runs",
     "booster_trees",
 )

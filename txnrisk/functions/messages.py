@@ -9,7 +9,7 @@ text.  Extra fields are ignored.  Everything stays inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEXT_FIELDS = ("transaction_id", "account_id", "receiver_id", "merchant_category")
@@ -30,6 +30,23 @@ REQUIRED_FIELDS = (
     "newbalanceDest",
 )
 
+# The rolling features, which a scoring request has instead of the label.
+COUNT_FIELD, SUM_FIELD = "txn_count_24h", "amount_sum_24h"
+SCORING_FIELDS = (
+    "transaction_id",
+    "account_id",
+    "receiver_id",
+    "amount",
+    "merchant_category",
+    "timestamp",
+    COUNT_FIELD,
+    SUM_FIELD,
+    "oldbalanceOrg",
+    "newbalanceOrig",
+    "oldbalanceDest",
+    "newbalanceDest",
+)
+
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -48,22 +65,26 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
+def _integer(v: Column, t: Column, s: Column, kind: str) -> Column:
+    as_double = F.try_variant_get(v, "$", "double")
+    integral = _is_number(t) & (as_double == F.floor(as_double))
+    return F.when(integral, F.try_variant_get(v, "$", kind)).when(
+        (t == "STRING") & F.trim(s).rlike(INTEGER_TEXT), F.trim(s).try_cast(kind)
+    )
+
+
 def _coerced(name: str, v: Column, t: Column, s: Column) -> Column:
     """The typed value of field `name` from its variant `v`, JSON type `t` and string form `s`; null if not coercible."""
     if name in TEXT_FIELDS:
         return F.when(t == "STRING", s)
-    if name in MONEY_FIELDS:
+    if name in MONEY_FIELDS or name == SUM_FIELD:
         return F.when(_is_number(t), F.try_variant_get(v, "$", "double")).when(
             (t == "STRING") & F.trim(s).rlike(DECIMAL_TEXT), F.trim(s).try_cast("double")
         )
     if name == "is_fraud":
-        as_double = F.try_variant_get(v, "$", "double")
-        integral = _is_number(t) & (as_double == F.floor(as_double))
-        return (
-            F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("int"))
-            .when(integral, F.try_variant_get(v, "$", "int"))
-            .when((t == "STRING") & F.trim(s).rlike(INTEGER_TEXT), F.trim(s).try_cast("int"))
-        )
+        return F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("int")).otherwise(_integer(v, t, s, "int"))
+    if name == COUNT_FIELD:
+        return _integer(v, t, s, "bigint")
     if name == "timestamp":
         return F.when(t == "STRING", s.try_cast("timestamp_ntz"))
     raise ValueError(name)
@@ -120,3 +141,31 @@ def accepted(checked):
 def rejected(checked):
     """Rejected rows of `validate`'s output, computed once."""
     return checked.filter(F.col("reason").isNotNull() & (F.col("_part") >= 0)).drop("_part")
+
+
+def check_requests(requests: DataFrame, value: str = "request") -> DataFrame:
+    """Add `valid`, `missing` and `malformed` to scoring requests; `value` names the column with their JSON text.
+
+    `missing` lists absent fields of `SCORING_FIELDS`, `malformed` those that are
+    null or not coercible.  A text that is not one JSON object lacks every field.
+    """
+    kept = [c for c in requests.columns if c != value]
+    fields = requests.withColumn("_doc", F.try_parse_json(value)).withColumns(
+        {f"_v_{n}": F.try_variant_get("_doc", f"$.{n}", "variant") for n in SCORING_FIELDS}
+    )
+
+    def good(name: str) -> Column:
+        v = F.col(f"_v_{name}")
+        return _coerced(name, v, F.schema_of_variant(v), F.try_variant_get(v, "$", "string")).isNotNull()
+
+    def listed(found: dict[str, Column]) -> Column:
+        return F.array_compact(F.array(*(F.when(bad, name) for name, bad in found.items())))
+
+    absent = {n: F.col(f"_v_{n}").isNull() for n in SCORING_FIELDS}
+    checked = fields.select(
+        *kept,
+        listed(absent).alias("missing"),
+        listed({n: ~absent[n] & ~good(n) for n in SCORING_FIELDS}).alias("malformed"),
+    )
+    valid = (F.size("missing") == 0) & (F.size("malformed") == 0)
+    return checked.select(*kept, valid.alias("valid"), "missing", "malformed")

@@ -13,7 +13,7 @@ from txnrisk.operators.ordering import running
 from txnrisk.operators.rolling import rolling_features as add_rolling
 from txnrisk.operators.rolling import windowed_activity
 from txnrisk.session import run_dir
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import read_payments_csv, read_table
 
 INGEST_COLUMNS = [
     *pay.RAW_COLUMNS,
@@ -42,17 +42,23 @@ def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_payments(
-    spark: SparkSession, data_dir: str, fraction: float = config.TRAIN_FRACTION, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | None = None,
+    fraction: float = config.TRAIN_FRACTION,
+    out_dir: str | None = None,
+    csv_path: str | None = None,
 ) -> DataFrame:
     """Quarantine incomplete records, then write historical and streaming tables with ids.
 
+    The records come from the table `payments` of `data_dir`, or from the CSV file at `csv_path`.
     Writes ``quarantine/`` (incomplete records, unchanged) and ``records/``
     partitioned by split, and returns the records read back.
     """
     out_dir = out_dir or run_dir(spark, "ingest_payments")
+    raw = read_payments_csv(spark, csv_path) if csv_path else raw_payments(spark, data_dir)
     # De-duplicate once into the shared folder; quarantine, time cuts and the
     # final write all read that table instead of shuffling the raw file again.
-    records = pay.one_per_seq(raw_payments(spark, data_dir)).checkpoint(eager=True)
+    records = pay.one_per_seq(raw).checkpoint(eager=True)
     records.filter(~pay.complete()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     valid = pay.with_transaction_id(pay.normalize(records.filter(pay.complete())))
     split = pay.split_history(valid, fraction).select(*INGEST_COLUMNS)

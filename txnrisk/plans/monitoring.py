@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import config
 from txnrisk.functions.columns import hour_start, ratio
+from txnrisk.operators import drift as D
+from txnrisk.session import run_dir
 from txnrisk.sources.prediction_log import read_log
-from txnrisk.sources.tables import table_path
+from txnrisk.sources.tables import read_table, table_path
 
 LOG_COLUMNS = [
     "transaction_id",
@@ -160,8 +163,6 @@ FROM prediction_log
 
 
 def _drift_inputs(spark: SparkSession, data_dir: str):
-    from txnrisk.sources.tables import read_table
-
     baseline = read_table(spark, data_dir, "drift_reference")
     current = prediction_log(spark, data_dir).withColumnRenamed("fraud_probability", "prediction")
     return baseline, current
@@ -169,8 +170,6 @@ def _drift_inputs(spark: SparkSession, data_dir: str):
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wasserstein-1 (raw and normalized), KS statistic and its asymptotic p per numeric column."""
-    from txnrisk.operators import drift as D
-
     baseline, current = _drift_inputs(spark, data_dir)
     cols = D.compared_columns(baseline, current)
     counts = D.value_counts(baseline, current, cols).checkpoint(eager=True)
@@ -180,8 +179,6 @@ def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jensen-Shannon distance, two-proportion z p and chi-squared p per categorical column."""
-    from txnrisk.operators import drift as D
-
     baseline, current = _drift_inputs(spark, data_dir)
     cols = D.compared_columns(baseline, current)
     counts = D.value_counts(baseline, current, cols).checkpoint(eager=True)
@@ -191,9 +188,6 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-column drift verdicts of the log against the baseline, and whether the data set drifted; written out."""
-    from txnrisk.operators import drift as D
-    from txnrisk.session import run_dir
-
     baseline, current = _drift_inputs(spark, data_dir)
     report = D.drift_report(baseline, current).select(
         "column_name", "method", "score", "drifted", "drifted_share", "dataset_drift"
@@ -205,8 +199,6 @@ def monitor_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def daily_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift report of each calendar day of the log against the whole baseline."""
-    from txnrisk.operators import drift as D
-
     baseline, current = _drift_inputs(spark, data_dir)
     day = F.to_date("scored_at").cast("string")
     report = D.drift_report(baseline, current, grp=day)
@@ -217,11 +209,117 @@ def daily_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_drift(spark: SparkSession, data_dir: str, cut: float = 0.1) -> DataFrame:
     """Normalized Wasserstein drift per numeric column from quantile sketches, for logs too large to sort."""
-    from txnrisk.operators import drift as D
-
     baseline, current = _drift_inputs(spark, data_dir)
     cols = D.compared_columns(baseline, current)
     numeric = [r["column_name"] for r in D.column_kinds(baseline, cols).filter("numeric").select("column_name").collect()]
     rows = D.quantile_wasserstein(baseline, current, [c for c in cols if c in numeric])
     out = spark.createDataFrame(rows, "column_name string, score double")
     return out.withColumn("drifted", F.col("score") >= F.lit(cut))
+
+
+def score_drift_by_category(
+    spark: SparkSession, data_dir: str, large_baseline: int = 1000, distance_cut: float = 0.1, p_cut: float = 0.05
+) -> DataFrame:
+    """Drift of the fraud probability per merchant category and log day against the baseline of the same category.
+
+    A category with over `large_baseline` baseline rows has drifted at a normalized
+    Wasserstein distance of `distance_cut` or more, a smaller one at a KS p below
+    `p_cut`.  Without baseline rows, the statistics and the verdict are null.
+    """
+    baseline, current = _drift_inputs(spark, data_dir)
+    prefix = "merchant_category_"
+    flags = [c for c in current.columns if c.startswith(prefix)]
+    names = [c.removeprefix(prefix) for c in flags] + ["unseen"]
+
+    def by_category(df: DataFrame, *keep: str) -> DataFrame:
+        """One column per category with the probability of the rows that belong to it."""
+        held = [F.coalesce(F.col(c) == 1.0, F.lit(False)) for c in flags]
+        none = ~reduce(lambda a, b: a | b, held)
+        return df.select(*keep, *(F.when(h, F.col("prediction")).alias(n) for h, n in zip([*held, none], names)))
+
+    base, log = by_category(baseline), by_category(current, "scored_at")
+    day = F.to_date("scored_at").cast("string")
+    counts = D.value_counts(base, log, names, day).checkpoint()
+    rows = counts.groupBy("grp", "column_name").agg(F.sum("nb").alias("baseline_rows"), F.sum("nc").alias("current_rows"))
+    # One row per day and category.
+    rows = rows.filter("current_rows > 0").checkpoint()
+    compared = counts.join(F.broadcast(rows.filter("baseline_rows > 0")), ["grp", "column_name"], "left_semi")
+    kinds = D.column_kinds(base, names).withColumn("numeric", F.lit(True))
+    stats = D.numeric_stats(compared, kinds).drop("wasserstein")
+    large = F.col("baseline_rows") > large_baseline
+    drifted = F.when(large, F.col("wasserstein_norm") >= distance_cut).otherwise(F.col("ks_p") < p_cut)
+    return rows.join(stats, ["grp", "column_name"], "left").select(
+        F.col("grp").cast("date").alias("day"),
+        F.col("column_name").alias("category"),
+        "baseline_rows",
+        "current_rows",
+        "wasserstein_norm",
+        "ks",
+        "ks_p",
+        drifted.alias("drifted"),
+    )
+
+
+def graph_embedding_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each account's embedding moved between two graph trainings; a summary is written beside the rows.
+
+    Positions are compared as they are, since models read single positions.  An
+    account that a training lacks counts there as zeros, as it does in scoring.
+    """
+    earlier, later = (
+        read_table(spark, data_dir, name).select("account_id", F.col("embedding").cast("array<double>").alias(side))
+        for name, side in (("earlier_embeddings", "a"), ("account_embeddings", "b"))
+    )
+    both = earlier.join(later, "account_id", "full_outer")
+
+    def zeros(other: str) -> Column:
+        return F.transform(other, lambda x: F.lit(0.0))
+
+    def dot(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
+
+    filled = both.select(
+        "account_id",
+        F.col("a").isNotNull().alias("in_earlier"),
+        F.col("b").isNotNull().alias("in_later"),
+        F.coalesce("a", zeros("b")).alias("a"),
+        F.coalesce("b", zeros("a")).alias("b"),
+    )
+    a, b = F.col("a"), F.col("b")
+    step = F.zip_with("a", "b", lambda x, y: x - y)
+    lengths = F.sqrt(dot(a, a)) * F.sqrt(dot(b, b))
+    drift = filled.select(
+        "account_id",
+        "in_earlier",
+        "in_later",
+        F.sqrt(dot(step, step)).alias("distance"),
+        F.try_divide(dot(a, b), lengths).alias("cosine_similarity"),
+    )
+    out_dir = out_dir or run_dir(spark, "embedding_drift")
+    drift.write.mode("overwrite").parquet(f"{out_dir}/accounts")
+    drift = spark.read.parquet(f"{out_dir}/accounts")
+    embedding_drift_summary(drift).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    return drift
+
+
+def embedding_drift_summary(drift: DataFrame) -> DataFrame:
+    """One row: the mean distance, and how many accounts were kept, added and lost."""
+    return drift.agg(
+        F.avg("distance").alias("mean_distance"),
+        F.count_if(F.col("in_earlier") & F.col("in_later")).alias("kept"),
+        F.count_if(~F.col("in_earlier")).alias("added"),
+        F.count_if(~F.col("in_later")).alias("lost"),
+    )
+
+
+GRAPH_EMBEDDING_DRIFT_SQL = """
+WITH v AS (
+  SELECT account_id, a.embedding IS NOT NULL AS in_earlier, b.embedding IS NOT NULL AS in_later,
+    coalesce(a.embedding::DOUBLE[], list_transform(range(64), lambda x: 0.0::DOUBLE)) AS a,
+    coalesce(b.embedding::DOUBLE[], list_transform(range(64), lambda x: 0.0::DOUBLE)) AS b
+  FROM earlier_embeddings a FULL JOIN account_embeddings b USING (account_id)),
+n AS (SELECT *, sqrt(list_inner_product(a, a)) * sqrt(list_inner_product(b, b)) AS lengths FROM v)
+SELECT account_id, in_earlier, in_later, list_distance(a, b) AS distance,
+  CASE WHEN lengths > 0 THEN list_inner_product(a, b) / lengths END AS cosine_similarity
+FROM n
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.sources.tables import MESSAGES, read_table
 
@@ -17,12 +18,12 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_messages")
 
 
-def stream_topic(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The landed topic, one file or a folder of them, as a stream from its earliest file.
+def stream_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of them, as a stream from its earliest file.
 
     New files are picked up as they land; a micro-batch reads at most `max_files` of them.
     """
-    reader = spark.readStream.schema(MESSAGES)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # A stream takes a single file only as a pattern; this one matches the path alone.
@@ -30,6 +31,11 @@ def stream_topic(spark: SparkSession, path: str, max_files: int | None = None) -
     return reader.parquet(pattern)
 
 
+def stream_topic(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The landed topic as a stream from its earliest delivery."""
+    return stream_files(spark, path, MESSAGES, max_files)
+
+
 def stream_kafka(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:
     """The topic from Kafka, earliest offsets first, in the landed-topic columns.
 

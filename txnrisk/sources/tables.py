@@ -7,6 +7,7 @@ scan instead of producing silently different columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_PAYMENTS = T.StructType(
@@ -69,6 +70,15 @@ ACCOUNT_EMBEDDINGS = T.StructType(
     ]
 )
 
+SCORING_TIMES = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("published_at", T.TimestampNTZType()),
+        T.StructField("scored_at", T.TimestampNTZType()),
+    ]
+)
+
 MODEL_RUNS = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -113,6 +123,8 @@ SCHEMAS = {
     "prediction_log": PREDICTION_LOG,
     "drift_reference": DRIFT_REFERENCE,
     "account_embeddings": ACCOUNT_EMBEDDINGS,
+    "earlier_embeddings": ACCOUNT_EMBEDDINGS,
+    "scoring_times": SCORING_TIMES,
     "model_runs": MODEL_RUNS,
     "booster_trees": BOOSTER_TREES,
 }
@@ -127,6 +139,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# A quote within a text is doubled; outer spaces belong to the text.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw payment file as delivered in CSV form, with a header line."""
-    return spark.read.schema(RAW_PAYMENTS).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Read the raw payment file as delivered in CSV form; its header line names the columns, in any order.
+
+    An empty field is null.  A missing column, or a number that does not parse, is an error.
+    """
+    text = spark.read.options(**CSV_FORMAT).csv(path)
+    return text.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_PAYMENTS))
