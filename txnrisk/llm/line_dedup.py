@@ -48,12 +48,15 @@ def _word_set(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(words(F.lower(line)), number)))
 
 
-def _parity(word_set: Column) -> Column:
-    """One bit for every 64th of all words: whether the set has an odd number of them."""
+def _parity(word_set: Column, skipped_bits: int = 0) -> Column:
+    """One bit for every 64th of all words: whether the set has an odd number of them.
+
+    Words are dealt out by six bits of their hashes, after the skipped ones.
+    """
     one = F.lit(1).cast("bigint")
 
     def flip(total: Column, word: Column) -> Column:
-        return total.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(word, F.lit(64)).cast("int")))
+        return total.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(F.shiftright(word, skipped_bits), F.lit(64)).cast("int")))
 
     return F.aggregate(word_set, F.lit(0).cast("bigint"), flip)
 
@@ -89,6 +92,22 @@ def _later(pairs: DataFrame, sets: DataFrame, similarity: float, path: str) -> D
     return both.filter(shared >= union * similarity - 1e-9).select(later.alias("set")).distinct()
 
 
+def _undecided(pairs: DataFrame, flagged: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) that still need their whole sets.
+
+    Pairs whose later set is done could only remove a set that goes anyway.  Unlike
+    sets that pass one parity by chance, whose number grows faster than the lines',
+    mostly fail the second.
+    """
+    for end in ("a", "b"):
+        place = F.struct("first", "set", "done", "size", "second_parity").alias(f"{end}_place")
+        pairs = pairs.join(flagged.select(F.col("set").alias(end), place), end)
+    sizes = F.col("a_place.size") + F.col("b_place.size")
+    differing = F.bit_count(F.col("a_place.second_parity").bitwiseXOR(F.col("b_place.second_parity")))
+    may_differ = sizes * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return pairs.filter(~F.greatest("a_place", "b_place")["done"] & (differing <= may_differ)).select("a", "b")
+
+
 def repeated_lines(
     docs: DataFrame, similarity: float = 0.8, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -114,13 +133,20 @@ def repeated_lines(
     occurrence = F.struct("id", "line", "key")
     short = F.transform("words", lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("words")
     first = found.groupBy(F.xxhash64("words").alias("set")).agg(F.min(F.struct(occurrence.alias("first"), short)).alias("s"))
-    first.select("set", "s.first", "s.words", _parity(F.col("s.words")).alias("parity")).write.parquet(f"{out}/sets")
+    word_set = F.col("s.words")
+    first.select(
+        "set",
+        "s.first",
+        "s.words",
+        F.size(word_set).alias("size"),
+        _parity(word_set).alias("parity"),
+        _parity(word_set, skipped_bits=6).alias("second_parity"),
+    ).write.parquet(f"{out}/sets")
     sets = spark.read.parquet(f"{out}/sets")
 
     length = F.floor(F.size("words") * (1 - similarity) + 1e-6).cast("int") + 1
-    size = F.size("words").alias("size")
     rarest = F.posexplode(F.slice("words", F.lit(1), length)).alias("place", "word")
-    quick = sets.select("set", "first", "parity", size, rarest)
+    quick = sets.select("set", "first", "parity", "size", rarest)
     earliest = Window.partitionBy("word").orderBy("first", "set").rowsBetween(Window.unboundedPreceding, 0)
     row = F.struct("set", "parity", "size", "place")
     tried = quick.select(row.alias("x"), F.first(row).over(earliest).alias("y"))
@@ -129,15 +155,15 @@ def repeated_lines(
     matched.write.parquet(f"{out}/matched")
     matched = spark.read.parquet(f"{out}/matched")
 
-    flagged = sets.join(matched.withColumn("done", F.lit(True)), "set", "left")
-    done = F.coalesce("done", F.lit(False)).alias("done")
-    prefixes = flagged.select("set", "parity", size, done, rarest)
+    flagged = sets.join(matched.withColumn("done", F.lit(True)), "set", "left").fillna(False, "done")
+    prefixes = flagged.select("set", "parity", "size", "done", rarest)
     # The condition names both sides, so both read the same shuffled rows.
     open_pair = F.when(F.col("x.done") & F.col("y.done"), False).otherwise(F.col("x.set") < F.col("y.set"))
     met = prefixes.alias("x").join(
         prefixes.alias("y"), (F.col("x.word") == F.col("y.word")) & open_pair & _possible("x", "y", similarity)
     )
-    rest = _later(met.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, similarity, f"{out}/pairs")
+    pairs = met.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+    rest = _later(_undecided(pairs, flagged, similarity), sets, similarity, f"{out}/pairs")
     staying = sets.select("set", "first").join(matched.union(rest), "set", "left_anti")
     kept = staying.groupBy(F.col("first.key").alias("kept_key")).agg(F.collect_list("first.line").alias("kept"))
 
