@@ -2,10 +2,14 @@
 
 Lines are normalised and hashed, and for every line the distinct documents of its
 host are counted.  Lines above the limit are boilerplate and are removed; a
-document that has too little left is rejected.  Copies of a document would make
-all its lines look common, so for every line a document is identified by the
-smallest hash among its other lines: exact copies count once, and near copies
-mostly do.
+document that has too little left is rejected.
+
+Copies of a document would make all its lines look common, so documents are
+counted by an identity that covers all their lines.  Where a line passes the limit
+with exact copies counted once, its documents are looked at again: lines that nearly
+repeat each other form a family, and documents whose lines are of the same families
+count once.  An edit leaves a line in its family, so near copies fall together,
+while documents with a line of their own stay apart however much else they share.
 """
 
 from __future__ import annotations
@@ -14,10 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.lines import WORD, drop_lines, has_word, let, lines, row_key, words
+from txnrisk.operators.components import connected_components
 from txnrisk.session import shared_dir
 
 WINDOW_WORDS = 8
 SYMBOLS = r"[#*$%&|<>]+"
+# Lines of fewer words are near each other only if equal; a change of one word is too large a part of them.
+LEAST_WORDS = 5
+# Lines up to the first length are compared without each of their words, lines from the second on by passages.
+SHORT_WORDS, LONG_WORDS = 20, 12
+PASSAGE_WORDS, PASSAGES = 4, 9
+# The parts of a line that is written without spaces.
+SIGNS = r"[\x21-\x7E]+|[^\x00-\x7F]"
 
 
 def repeated_words(all_words: Column) -> Column:
@@ -50,6 +62,84 @@ def repeated_words(all_words: Column) -> Column:
     return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), repeats(h)).otherwise(F.lit(0)))
 
 
+def _normal(line: Column) -> Column:
+    """A line in lower case, with every digit as 0 and single spaces."""
+    return F.btrim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), r"[\x20\x09-\x0D]+", " "))
+
+
+def _near_keys(normal: Column) -> Column:
+    """Keys of a normalised line; lines that nearly repeat each other have one in common.
+
+    Short lines share a key if they differ in one word, which may be missing.  Long
+    ones share one if two neighbours agree among the smallest hashes of their passages.
+    """
+
+    def keys(parts: Column) -> Column:
+        size = F.size(parts)
+        none = F.array().cast("array<bigint>")
+        hashes = F.transform(parts, lambda word: F.xxhash64(word))
+        total = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+        without = let(
+            F.struct(hashes.alias("words"), total.alias("total")),
+            lambda x: F.concat(
+                F.array(F.xxhash64(x["total"], size)),
+                F.transform(x["words"], lambda word: F.xxhash64(x["total"].bitwiseXOR(word), size - 1)),
+            ),
+        )
+        passages = F.transform(
+            F.sequence(F.lit(1), size - (PASSAGE_WORDS - 1)), lambda i: F.xxhash64(F.slice(parts, i, F.lit(PASSAGE_WORDS)))
+        )
+        neighbours = let(
+            F.slice(F.sort_array(F.array_distinct(passages)), 1, PASSAGES),
+            lambda low: F.transform(F.slice(low, F.lit(2), F.size(low)), lambda h, i: F.xxhash64(F.get(low, i), h)),
+        )
+        return F.concat(
+            F.when((size >= LEAST_WORDS) & (size <= SHORT_WORDS), without).otherwise(none),
+            F.when(size >= LONG_WORDS, neighbours).otherwise(none),
+        )
+
+    spaced = F.split(normal, " ")
+    signs = F.regexp_extract_all(normal, F.lit(SIGNS), F.lit(0))
+    return let(F.when(F.size(spaced) >= LEAST_WORDS, spaced).otherwise(signs), keys)
+
+
+def _families(texts: DataFrame) -> DataFrame:
+    """Rows (node, component) for the hashes of all lines of `texts` that nearly repeat another one."""
+    normal = F.transform(F.filter(lines(F.col("text")), has_word), _normal)
+    found = texts.select(F.explode(F.array_distinct(normal)).alias("line"))
+    keyed = found.select(F.xxhash64("line").alias("hash"), F.explode(F.array_distinct(_near_keys(F.col("line")))).alias("near"))
+    keyed = keyed.distinct().checkpoint()
+    lowest = keyed.groupBy("near").agg(F.min("hash").alias("low"), F.count("*").alias("n")).filter("n > 1")
+    return connected_components(keyed.join(lowest, "near"), "hash", "low")
+
+
+def _common_lines(docs: DataFrame, measured: DataFrame, max_documents: int, id_col: str, text_col: str) -> DataFrame:
+    """Rows (at, common): sites, and hashes of lines on more than `max_documents` of their distinct documents."""
+    seen = measured.select("site", "document", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("hash"))
+    seen = seen.distinct()
+    often = seen.groupBy("site", "hash").count().filter(F.col("count") > max_documents).select("site", "hash").checkpoint()
+    hits = seen.join(often, ["site", "hash"]).checkpoint()
+    involved = hits.select("document").distinct()
+    keys = measured.select("document", "key").join(involved, "document").groupBy("document").agg(F.min("key").alias("key"))
+    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(f"`{text_col}`").alias("text"))
+    families = _families(texts.join(keys.select("key"), "key", "left_semi"))
+    family = F.coalesce("component", "hash")
+    identity = (
+        seen.join(involved, "document", "left_semi")
+        .join(families, F.col("hash") == F.col("node"), "left")
+        .groupBy("document")
+        .agg(F.xxhash64(F.sort_array(F.collect_set(family))).alias("identity"))
+    )
+    return (
+        hits.join(identity, "document")
+        .select("site", "hash", "identity")
+        .distinct()
+        .groupBy(F.col("site").alias("at"), F.col("hash").alias("common"))
+        .count()
+        .filter(F.col("count") > max_documents)
+    )
+
+
 def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """One row per document with its measures and, for every line with a word, (place, hash, words)."""
     text = F.col(f"`{text_col}`")
@@ -67,17 +157,16 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
     plain = F.transform("lines", lambda x: x["line"])
 
     def entry(x: Column) -> Column:
-        normal = F.regexp_replace(F.regexp_replace(F.lower(x["line"]), r"\d", "0"), r"[\x20\x09-\x0D]+", " ")
         return F.struct(
             x["place"].alias("place"),
-            F.xxhash64(F.btrim(normal)).alias("hash"),
+            F.xxhash64(_normal(x["line"])).alias("hash"),
             F.regexp_count(x["line"], F.lit(WORD)).alias("n"),
         )
 
-    return split.select(
+    measured = split.select(
         F.monotonically_increasing_id().alias("row"),
         "id",
-        "host",
+        F.xxhash64("host").alias("site"),
         "key",
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
@@ -86,6 +175,8 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
         repeated_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
         F.transform("lines", entry).alias("lines"),
     )
+    hashes = F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["hash"])))
+    return measured.withColumn("document", F.xxhash64("site", hashes))
 
 
 def judge_documents(
@@ -103,29 +194,18 @@ def judge_documents(
     A document fails the base rules with under `min_words` words, or with over
     `max_repeated_percent` of its words in repeated windows.  Of the others, those are
     rejected that keep under `min_words` words, or under `min_left` of them, once
-    lines on more than `max_documents` distinct documents of their host are gone.
+    lines on more than `max_documents` distinct documents of their host are gone;
+    copies and near copies of a document count as one.
     `common_lines` lists those lines' places, from 0.  A null or empty text has no
     words and fails.  A null host is a host like any other.  Rows that repeat an id
     are judged one by one; an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     measured = _measured(docs, id_col, text_col, host_col).checkpoint()
-    hashes = F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["hash"])))
-    smallest, next_one = F.get("hashes", F.lit(0)), F.get("hashes", F.lit(1))
-    seen = (
-        measured.select("host", hashes.alias("hashes"))
-        .select("host", smallest.alias("smallest"), next_one.alias("next_one"), F.explode("hashes").alias("hash"))
-        .select("host", "hash", F.when(F.col("hash") == F.col("smallest"), F.col("next_one")).otherwise(F.col("smallest")).alias("document"))
-    )
-    common = (
-        seen.distinct()
-        .groupBy(F.col("host").alias("at"), F.col("hash").alias("common"))
-        .count()
-        .filter(F.col("count") > max_documents)
-    )
+    common = _common_lines(docs, measured, max_documents, id_col, text_col)
     found = (
-        measured.select("row", "host", F.inline("lines"))
-        .join(common, F.col("host").eqNullSafe(F.col("at")) & (F.col("hash") == F.col("common")))
+        measured.select("row", "site", F.inline("lines"))
+        .join(common, (F.col("site") == F.col("at")) & (F.col("hash") == F.col("common")))
         .groupBy(F.col("row").alias("hit"))
         .agg(F.sum("n").alias("n_common"), F.sort_array(F.collect_list("place")).alias("common_lines"))
     )
