@@ -5,8 +5,8 @@ are runs of high ratios, menus and lists of links runs of low ones.  The ratios
 smoothed with a Gaussian, so that a short paragraph inside an article stands with
 its neighbours, and lines above the threshold form the content cluster.  The
 smallest element that holds nearly all of that cluster is the content region; its
-blocks are the main text, short ones included.  Elements that say what they are,
-by tag, role, class or id, never count as content.
+blocks are the main text, short ones included.  Elements that say what they are, by tag, role, class
+or id, do not count as content unless the page's article is inside them.
 """
 
 from __future__ import annotations
@@ -25,22 +25,37 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-# Elements that are never part of an article, and words of a role, class or id that say the same.
-SKIPPED = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
-)
-SKIPPED_WORDS = frozenset(
+# Elements without text to read, and elements that stand beside an article.
+SKIPPED = frozenset("button head iframe noscript object script select style svg template textarea".split())
+BESIDE = frozenset("aside dialog footer form menu nav".split())
+ARTICLES = frozenset(("article", "main"))
+# Names (role, class or id) made up of these words say the same; words of place may be added to them.
+BESIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disclaimer disqus footer login masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+PLACE_WORDS = frozenset("area block bottom box container left list right section top".split())
+# Share of a page's text from which a form, or an element with such a name, holds the page itself.
+PAGE_SHARE = 0.75
 SIGMA = 2.0
 # Share of the content cluster's text that the region has to hold.
 REGION_SHARE = 0.9
 OUT_ROWS = 500
 
 
+def _named(attrs, words: frozenset[str]) -> bool:
+    """Whether a whole role, class or id is made up of the given words."""
+    for name, value in attrs:
+        if value and name in ("class", "id", "role"):
+            for one in value.lower().split():
+                parts = {part for part in re.split(r"[^a-z]+", one) if part}
+                if parts & words and parts <= words | PLACE_WORDS:
+                    return True
+    return False
+
+
 class Blocks(HTMLParser):
     """Collects a page's blocks as (text, tags, linked characters, enclosing elements)."""
 
@@ -52,6 +67,8 @@ class Blocks(HTMLParser):
         self.count = self.tags = self.linked = 0
         self.skipped = self.links = self.articles = 0
         self.parts: list[str] = []
+        self.beside: dict[int, bool] = {}  # elements beside an article; true if they may hold the page itself
+        self.regions: dict[int, tuple[int, ...]] = {}  # articles with the elements around them
 
     def _end_block(self):
         if self.parts:
@@ -62,15 +79,32 @@ class Blocks(HTMLParser):
         self.tags = self.linked = 0
 
     def _skips(self, tag, attrs):
-        if tag in SKIPPED or tag == "header" and not self.articles:
+        if tag in SKIPPED or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
             return True
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if value and name in ("class", "id", "role") and tag not in ("html", "body", "article", "main"):
-                if not SKIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                    return True
-        return False
+        return tag in INLINE and _named(attrs, BESIDE_WORDS)
+
+    def _place(self, tag, attrs):
+        """Note what the block element that has just been opened says about itself."""
+        if tag in ARTICLES or ("role", "main") in attrs:
+            self.regions[self.count] = self.path
+        elif tag in BESIDE or tag == "header" and not self.articles:
+            self.beside[self.count] = tag == "form"
+        elif tag not in ("html", "body"):
+            if _named(attrs, BESIDE_WORDS):
+                self.beside[self.count] = True
+
+    def read(self) -> list[tuple[str, int, int, tuple[int, ...]]]:
+        """The blocks without those beside the page's article."""
+        held = _held((path, len(text)) for text, _, _, path in self.blocks)
+        around: set[int] = set()
+        if articles := [e for e in self.regions if e in held]:
+            around.update(self.regions[max(articles, key=lambda e: (held[e], -e))])
+        else:
+            fixed = {e for e, may_hold in self.beside.items() if not may_hold}
+            total = sum(len(text) for text, _, _, path in self.blocks if fixed.isdisjoint(path))
+            around.update(e for e, may_hold in self.beside.items() if may_hold and held.get(e, 0) >= PAGE_SHARE * total)
+        beside = self.beside.keys() - around
+        return [block for block in self.blocks if beside.isdisjoint(block[3])]
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -88,9 +122,10 @@ class Blocks(HTMLParser):
         self.open.append((tag, self.count, skipped))
         self.skipped += skipped
         self.links += tag == "a"
-        self.articles += tag in ("article", "main")
         if tag not in INLINE:
+            self._place(tag, attrs)
             self.path = (*self.path, self.count)
+        self.articles += tag in ARTICLES
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -107,7 +142,7 @@ class Blocks(HTMLParser):
             name, number, skipped = self.open.pop()
             self.skipped -= skipped
             self.links -= name == "a"
-            self.articles -= name in ("article", "main")
+            self.articles -= name in ARTICLES
             if self.path and self.path[-1] == number:
                 self.path = self.path[:-1]
             if name == tag:
@@ -124,6 +159,16 @@ class Blocks(HTMLParser):
         self._end_block()
 
 
+def _held(weights) -> dict[int, float]:
+    """How much every element holds of the given (path, weight)."""
+    held: dict[int, float] = {}
+    for path, weight in weights:
+        if weight:
+            for element in path:
+                held[element] = held.get(element, 0) + weight
+    return held
+
+
 def _smooth(ratios: np.ndarray) -> np.ndarray:
     reach = int(3 * SIGMA)
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
@@ -141,9 +186,10 @@ def main_text(html: str | None) -> list[str]:
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    if not parser.blocks:
+    blocks = parser.read()
+    if not blocks:
         return []
-    texts, tags, linked, paths = zip(*parser.blocks)
+    texts, tags, linked, paths = zip(*blocks)
     sizes = np.array([len(t) for t in texts], dtype=float)
     ratios = (sizes - np.minimum(linked, sizes)) / np.maximum(tags, 1)
     smooth = _smooth(ratios)
