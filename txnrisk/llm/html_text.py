@@ -4,8 +4,10 @@ Every block of a page is a line with a ratio of text characters to tags.  Articl
 are runs of high ratios, menus and lists of links runs of low ones.  The ratios are
 smoothed with a Gaussian, so that a short paragraph inside an article stands with
 its neighbours, and lines above the threshold form the content cluster.  The
-smallest element that holds nearly all of that cluster is the content region; its
-blocks are the main text, short ones included.  Elements that say what they are, by tag, role, class
+smallest element that holds nearly all text, lists of links aside, is found and
+widened to the article, main or content element around it.  The blocks of that
+region are the main text, short ones included; without such an element, so are the
+blocks of the cluster outside.  Elements that say what they are, by tag, role, class
 or id, do not count as content unless the page's article is inside them.
 """
 
@@ -37,10 +39,11 @@ BESIDE_WORDS = frozenset(
     "subscribe toolbar widget".split()
 )
 PLACE_WORDS = frozenset("area block bottom box container left list right section top".split())
+CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Share of a page's text from which a form, or an element with such a name, holds the page itself.
 PAGE_SHARE = 0.75
 SIGMA = 2.0
-# Share of the content cluster's text that the region has to hold.
+# Share of the text that the region has to hold.
 REGION_SHARE = 0.9
 OUT_ROWS = 500
 
@@ -69,6 +72,7 @@ class Blocks(HTMLParser):
         self.parts: list[str] = []
         self.beside: dict[int, bool] = {}  # elements beside an article; true if they may hold the page itself
         self.regions: dict[int, tuple[int, ...]] = {}  # articles with the elements around them
+        self.contents: set[int] = set()
 
     def _end_block(self):
         if self.parts:
@@ -92,6 +96,8 @@ class Blocks(HTMLParser):
         elif tag not in ("html", "body"):
             if _named(attrs, BESIDE_WORDS):
                 self.beside[self.count] = True
+            elif _named(attrs, CONTENT_WORDS):
+                self.contents.add(self.count)
 
     def read(self) -> list[tuple[str, int, int, tuple[int, ...]]]:
         """The blocks without those beside the page's article."""
@@ -196,23 +202,23 @@ def main_text(html: str | None) -> list[str]:
     content = smooth >= min(smooth.mean(), smooth.max())
     if not ratios.any():
         return []
-    weight = np.where(content, sizes, 0.0)
+    links_only = (linked >= 0.8 * sizes) & ~content
+    weight = np.where(links_only, 0.0, sizes)
+    in_article = np.array([not parser.regions.keys().isdisjoint(path) for path in paths])
+    if 2 * weight[in_article].sum() >= weight.sum():
+        weight = weight * in_article
     # Elements are numbered as they open, so of those that hold enough text the last one is the innermost.
-    held: dict[int, float] = {}
-    for path, w in zip(paths, weight):
-        if w:
-            for element in path:
-                held[element] = held.get(element, 0.0) + w
+    held = _held(zip(paths, weight))
     region = max((e for e, w in held.items() if w >= REGION_SHARE * weight.sum()), default=None)
+    keep = np.ones(len(texts), dtype=bool)
     if region is not None:
-        # A single paragraph is no region: its parent is.
-        inside = [region in path for path in paths]
-        if sum(inside) == 1:
-            path = paths[inside.index(True)]
-            at = path.index(region)
-            region = path[at - 1] if at else region
-    keep = [region is None or region in path for path in paths]
-    links_only = (linked >= 0.8 * sizes) & ~content
+        path = next(path for path in paths if region in path)
+        path = path[: path.index(region) + 1]
+        around = next((e for e in path if e in parser.regions or e in parser.contents), None)
+        if around is None and sum(region in p for p in paths) == 1:
+            region = path[-2] if len(path) > 1 else region  # a single paragraph is no region: its parent is
+        inside = np.array([(around or region) in p for p in paths])
+        keep = inside if around else inside | content
     return [t for t, k, menu in zip(texts, keep, links_only) if k and not menu]
 
 
