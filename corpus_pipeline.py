@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.llm import byte_pair, jobs, line_dedup, mixing, quality, simhash
 from txnrisk.session import run_dir
@@ -20,10 +21,19 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, width=4, radius=4)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of every group of near copies, the one with the smallest id.
+
+    Rows are told apart whatever their ids, so ones without an id or with a repeated one
+    are judged like any other; a row with an id goes before one without.
+    """
+    path = run_dir(spark, "near_duplicates")
+    # Written once, so that every reader sees the same numbers.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows, id_col="_row", width=4, radius=4).select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first.select("_row"), "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

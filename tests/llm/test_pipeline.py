@@ -23,3 +23,13 @@ def test_one_of_many_near_copies_is_left(spark):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, "").checkpoint()
     assert [(r.doc_id, r.text) for r in docs.collect()] == [rows[0][:2]]
+
+
+def test_near_duplicates_are_chosen_by_row_not_by_id(spark):
+    rng = random.Random(13)
+    a, b, c, d = (" ".join(made_up_words(rng, 50)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (1, d), (2, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], SCHEMA)
+    left = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted([(a, None), (b, None), (c, 1), (d, 1)])
