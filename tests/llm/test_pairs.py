@@ -81,7 +81,7 @@ def test_large_buckets_are_cut_into_tiles(spark, monkeypatch):
 def test_repeated_lines_equal_all_pairs(spark):
     texts = made_up_texts(2, 120)
     lines = [(i, k, frozenset(x.lower().split())) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 3]
+    lines = [x for x in lines if x[2]]
     removed = {i: [] for i in range(len(texts))}
     for n, (i, k, words) in enumerate(lines):
         if any(5 * len(words & other) >= 4 * len(words | other) for _, _, other in lines[:n]):
@@ -95,6 +95,12 @@ def test_repeated_lines_equal_all_pairs(spark):
         assert r.text == "\n".join(x for k, x in enumerate(texts[r.doc_id].split("\n")) if k not in removed[r.doc_id])
 
 
+def test_repeated_lines_of_one_or_two_words_go(spark):
+    texts = ["他们在河边的小镇上住了很多年\nRead more\nfirst of all", "Read more\n \n他们在河边的小镇上住了很多年\nsecond to none"]
+    repeats = line_dedup.repeated_lines(table(spark, texts)).collect()
+    assert {r.doc_id: (r.n_lines, sorted(r.lines)) for r in repeats} == {0: (3, []), 1: (3, [0, 2])}
+
+
 def test_passages_equal_all_windows(spark):
     texts = made_up_texts(3, 100)
     split = [(t or "").split() for t in texts]

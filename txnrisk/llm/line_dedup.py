@@ -109,14 +109,15 @@ def _undecided(pairs: DataFrame, flagged: DataFrame, similarity: float) -> DataF
 
 
 def repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, similarity: float = 0.8, min_words: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Rows (id column, key, n_lines, n_removed, lines), one for every row of `docs`.
 
     A line is removed if an earlier line, by id and place, has the same set of
     words or one of at least the given Jaccard similarity; `lines` lists the places
-    of removed lines from 0.  Lines with under `min_words` distinct words, such as
-    blank lines and brackets, always stay and are not counted in `n_lines`.  Null
+    of removed lines from 0.  Lines with under `min_words` distinct words, by default
+    only blank ones, always stay and are not counted in `n_lines`.  A line written
+    without spaces is one word, so it goes if it is repeated exactly.  Null
     and empty texts have no lines, an empty table gives an empty result, and rows
     that repeat an id follow each other as documents of their own.
     """
