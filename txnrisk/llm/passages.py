@@ -1,4 +1,4 @@
-"""Remove long passages that occur more than once, on a compacted de Bruijn graph of word k-mers.
+"""Remove long passages that occur more than once, by windows grouped around anchors.
 
 A window of W consecutive words is repeated if its words also start elsewhere.
 Listing every window would move more than the texts themselves, so windows are
