@@ -1,7 +1,7 @@
 """Corpus jobs over whole tables: each takes (spark, folder of input tables) and returns its result.
 
 `documents` holds doc_id, text, lang, source; `pages` page_id, url, html;
-`embeddings` vec_id, embedding, label.
+`embeddings` vec_id, embedding, label; `benchmark` item_id, text.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ from txnrisk.llm import (
     embedding_dedup,
     html_text,
     language,
+    lexical_search,
     line_dedup,
     mixing,
     passages,
+    personal_data,
     quality,
+    resampling,
     simhash,
     text_model,
 )
@@ -118,3 +121,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings: cosine of 0.98 or more within a label."""
     return embedding_dedup.near_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")), cosine=0.98)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of the kinds that a checksum or form proves."""
+    proven = (personal_data.EMAIL, personal_data.IP_ADDRESS, personal_data.PAYMENT_CARD, personal_data.PHONE)
+    found = personal_data.find_personal_data(_documents(spark, data_dir).select("doc_id", "text"))
+    spans = F.col("personal_data")
+
+    def of(*kinds: personal_data.Kind):
+        return F.filter(spans, lambda s: s["kind"].isin(*(k.name for k in kinds)))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(k)).cast("bigint").alias(f"n_{k.name}") for k in proven),
+        F.sha2(personal_data.span_list(of(*proven)), 256).alias("base_sha256"),
+        personal_data.span_list(spans).alias("spans"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's, in rank order."""
+    target = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return resampling.resample(_documents(spark, data_dir), target, percent=10, seed=2024)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return lexical_search.search_items(_documents(spark, data_dir), items, k=10)
