@@ -113,14 +113,14 @@ def rolling_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_COLUMNS = [*POSITION, "transaction_id", "account_id", "txn_count_24h", "amount_sum_24h", "fraud_probability", "predicted_fraud"]
 
 
-def batch_scorer(spark: SparkSession, data_dir: str, run_id: str | None, threshold: float):
+def batch_scorer(spark: SparkSession, data_dir: str, run_id: str | None, threshold: float, registry: str | None = None):
     """A function that scores deliveries with stream features by a registered run; the model loads once here.
 
     It takes one micro-batch as an ordinary table, so embeddings are looked up there whatever their number.
     """
     if not 0.0 <= threshold <= 1.0:
         raise ValueError("threshold must lie in [0, 1]")
-    packed = packed_run(spark, data_dir, resolve_run(spark, data_dir, run_id))
+    packed = packed_run(spark, data_dir, resolve_run(spark, data_dir, run_id, registry=registry))
     prob = TR.probability_udf([packed], feature_value)[0]
     cats = {f"merchant_category_{c}": feature_value(f"merchant_category_{c}") for c in config.SERVED_CATEGORIES}
 

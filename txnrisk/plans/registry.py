@@ -19,6 +19,7 @@ from txnrisk.operators.embeddings import attach
 from txnrisk.operators.features import check_features, feature_value, uses_graph
 from txnrisk.operators.rolling import rolling_features as add_rolling
 from txnrisk.session import run_dir, shared_dir
+from txnrisk.sources import model_store
 from txnrisk.sources.tables import read_table
 from txnrisk.plans.history import canonical_records
 
@@ -30,10 +31,21 @@ def champion_history(spark: SparkSession, data_dir: str, margin: float = config.
     return gating.champion_history(read_table(spark, data_dir, "model_runs"), margin)
 
 
-def resolve_run(spark: SparkSession, data_dir: str, run_id: str | None, model_name: str = config.TABULAR_MODEL) -> str:
-    """The given run, or the current champion of `model_name`."""
+def resolve_run(
+    spark: SparkSession, data_dir: str, run_id: str | None, model_name: str = config.TABULAR_MODEL, registry: str | None = None
+) -> str:
+    """The given run, or the champion of `model_name`.
+
+    The champion is the run that the alias of the folder `registry` stands for.  Without
+    such a folder it follows from replaying the promotion rule over the delivered runs.
+    """
     if run_id:
         return run_id
+    if registry:
+        served = model_store.aliased_run(spark, registry, model_name)
+        if served is None:
+            raise ValueError(f"no champion of {model_name!r} in {registry}")
+        return served
     champ = gating.current_champion(read_table(spark, data_dir, "model_runs"), model_name)
     if champ is None:
         raise ValueError(f"no promoted run of {model_name!r}")
@@ -113,15 +125,18 @@ def tree_ensemble_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def base_margin(spark: SparkSession, data_dir: str, run_id: str) -> float:
+    row = model_store.run_record(spark, data_dir, run_id).select("base_margin").first()
+    if not row:
+        raise ValueError(f"run {run_id!r} is not in the registry")
+    return row["base_margin"]
+
+
 def packed_run(spark: SparkSession, data_dir: str, run_id: str) -> TR.PackedEnsemble:
     """A registered run's trees and base margin, checked to name only known features."""
-    trees = read_table(spark, data_dir, "booster_trees")
-    ensemble = TR.load_ensemble(trees, run_id)
+    ensemble = TR.load_ensemble(model_store.run_trees(spark, data_dir, run_id), run_id)
     check_features(TR.tree_features(ensemble))
-    row = read_table(spark, data_dir, "model_runs").filter(F.col("run_id") == run_id).select("base_margin").limit(1).collect()
-    if not row:
-        raise ValueError(f"run {run_id!r} is not in the registry")
-    return TR.PackedEnsemble(ensemble, row[0]["base_margin"])
+    return TR.PackedEnsemble(ensemble, base_margin(spark, data_dir, run_id))
 
 
 def run_probability(spark: SparkSession, data_dir: str, run_id: str):
@@ -143,11 +158,15 @@ def score_transactions(
     run_id: str | None = None,
     threshold: float = config.DECISION_THRESHOLD,
     fraction: float = config.TRAIN_FRACTION,
+    registry: str | None = None,
 ) -> DataFrame:
-    """Fraud probability of each streaming record under a registered run, and the decision at `threshold`."""
+    """Fraud probability of each streaming record under a registered run, and the decision at `threshold`.
+
+    Without a run, the champion scores: see `resolve_run`.
+    """
     if not 0.0 <= threshold <= 1.0:
         raise ValueError("threshold must lie in [0, 1]")
-    run_id = resolve_run(spark, data_dir, run_id)
+    run_id = resolve_run(spark, data_dir, run_id, registry=registry)
     prob, graph = run_probability(spark, data_dir, run_id)
     rows = streaming_scoring_rows(spark, data_dir, fraction)
     if graph:
@@ -156,6 +175,33 @@ def score_transactions(
     return scored.withColumn("predicted_fraud", (F.col("fraud_probability") >= F.lit(threshold)).cast("int"))
 
 
+def explain_scores(
+    spark: SparkSession,
+    data_dir: str,
+    run_id: str | None = None,
+    fraction: float = config.TRAIN_FRACTION,
+    registry: str | None = None,
+) -> DataFrame:
+    """What each feature adds to the margin of every streaming record, one row per record and feature.
+
+    `base` is the margin of an average train row; with the contributions of all
+    features it gives the record's own margin.
+    """
+    run_id = resolve_run(spark, data_dir, run_id, registry=registry)
+    # A model is small, so its nodes come to the driver once.
+    nodes = [r.asDict() for r in model_store.run_trees(spark, data_dir, run_id).collect()]
+    if not nodes:
+        raise ValueError(f"no trees for run {run_id!r}")
+    paths = TR.PathContributions(nodes, base_margin(spark, data_dir, run_id))
+    check_features(paths.features)
+    rows = streaming_scoring_rows(spark, data_dir, fraction)
+    if uses_graph(paths.features):
+        rows = attach(rows, read_table(spark, data_dir, "account_embeddings"))
+    added = rows.select("seq", F.posexplode(TR.contributions_udf(paths, feature_value)).alias("place", "contribution"))
+    names = F.array(*map(F.lit, paths.features))
+    return added.select("seq", F.get(names, "place").alias("feature"), "contribution", F.lit(paths.base).alias("base"))
+
+
 def test_rows(spark: SparkSession, data_dir: str, fraction: float = config.TRAIN_FRACTION) -> DataFrame:
     """Historical records after the train cut, with rolling features over historical records."""
     records = pay.with_transaction_id(canonical_records(spark, data_dir))
@@ -221,6 +267,7 @@ def compare_models(
     rates = M.with_rates(counts)
     ap = M.average_precision(scored, group=["run_id"]).select("run_id", F.col("average_precision").alias("auc_pr"))
     out = rates.join(ap, "run_id").select("run_id", "model_name", "threshold", "precision", "recall", "f1", "auc_pr")
+    out = out.checkpoint(eager=True)
     metrics_path = metrics_path or f"{shared_dir(spark)}/metrics/model_comparison"
     out.withColumn("compared_at", F.current_timestamp()).write.mode("append").parquet(metrics_path)
     return out
