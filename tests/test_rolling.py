@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from txnrisk.operators.rolling import rolling_features
-from txnrisk.streaming.state import WINDOW_US, _advance
+from txnrisk.streaming.state import HOUR_US, Counts, History
 
 SCHEMA = "seq long, account_id string, step int, amount double"
 
@@ -57,9 +57,9 @@ def test_result_does_not_depend_on_partitioning(spark):
 
 
 def stream(hours, amounts, strict=False):
-    ts = np.array([h * 3_600_000_000 for h in hours], dtype=np.int64)
-    _, _, counts, sums = _advance(np.zeros(0, np.int64), np.zeros(0), ts, np.array(amounts, dtype=float), WINDOW_US, strict)
-    return counts.tolist(), sums.tolist()
+    history = History(Counts(), lambda hour: Counts())
+    found = [history.deliver(h * HOUR_US, float(a), strict) for h, a in zip(hours, amounts)]
+    return [n for n, _ in found], [total for _, total in found]
 
 
 def test_stream_counts_earlier_arrivals_at_the_same_time():

@@ -1,22 +1,23 @@
 """The stream rule against its literal statement, over random arrival orders with late events."""
 
 import math
+import time
 
-import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from txnrisk.streaming.state import WINDOW_US, _advance
+from txnrisk.streaming.state import HOUR_US, WINDOW_US, Counts, History, exact, parts, rounded
 
-HOUR = 3_600_000_000
+MINUTE = HOUR_US // 60
+EVENTS = st.lists(st.tuples(st.integers(0, 6000), st.integers(-1000, 100000)), min_size=1, max_size=40)
 
 
-def literal(hours, amounts, strict):
+def literal(minutes, amounts, strict):
     """Drop history older than t - 24 h, count what is left (strictly earlier with `strict`), then append."""
     hist = []
     out = []
-    for h, a in zip(hours, amounts):
-        t = h * HOUR
+    for m, a in zip(minutes, amounts):
+        t = m * MINUTE
         hist = [(ts, x) for ts, x in hist if ts >= t - WINDOW_US]
         kept = [(ts, x) for ts, x in hist if ts < t] if strict else hist
         out.append((len(kept), math.fsum(x for _, x in kept)))
@@ -24,36 +25,58 @@ def literal(hours, amounts, strict):
     return out
 
 
+def deliver(batches, strict=False):
+    """All features of an account whose state is stored and read again between micro-batches."""
+    totals, hours, out = Counts().stored(), {}, []
+    for batch in batches:
+        history = History(Counts(*totals), lambda hour: Counts(*hours[hour]))
+        out += [history.deliver(int(m * MINUTE), a / 100, strict) for m, a in batch]
+        for hour, times in history.opened.items():
+            hours[hour] = times.stored()
+            if not times.at:
+                del hours[hour]
+        totals = history.hours.stored()
+        assert totals[0] == sorted(hours) and history.count == sum(sum(h[1]) for h in hours.values())
+    return out
+
+
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 100), st.integers(-1000, 100000)), min_size=1, max_size=40), st.booleans())
-def test_state_step_matches_the_literal_rule(events, strict):
-    hours = [h for h, _ in events]
-    amounts = [a / 100 for _, a in events]
-    ts = np.array([h * HOUR for h in hours], dtype=np.int64)
-    _, _, counts, sums = _advance(np.zeros(0, np.int64), np.zeros(0), ts, np.array(amounts), WINDOW_US, strict)
-    assert list(zip(counts.tolist(), sums.tolist())) == literal(hours, amounts, strict)
+@given(EVENTS, st.booleans())
+def test_history_matches_the_literal_rule(events, strict):
+    assert deliver([events], strict) == literal([m for m, _ in events], [a / 100 for _, a in events], strict)
 
 
-@settings(max_examples=100, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 100), st.integers(0, 1000)), min_size=2, max_size=40), st.integers(1, 39))
-def test_splitting_into_micro_batches_changes_nothing(events, cut):
-    cut = min(cut, len(events) - 1)
-    ts = np.array([h * HOUR for h, _ in events], dtype=np.int64)
-    amts = np.array([float(a) for _, a in events])
-    _, _, c_all, s_all = _advance(np.zeros(0, np.int64), np.zeros(0), ts, amts, WINDOW_US, False)
-    th, ah, c1, s1 = _advance(np.zeros(0, np.int64), np.zeros(0), ts[:cut], amts[:cut], WINDOW_US, False)
-    _, _, c2, s2 = _advance(th, ah, ts[cut:], amts[cut:], WINDOW_US, False)
-    assert np.concatenate([c1, c2]).tolist() == c_all.tolist()
-    assert np.concatenate([s1, s2]).tolist() == s_all.tolist()
+@settings(max_examples=200, deadline=None)
+@given(EVENTS, st.integers(0, 40), st.integers(0, 40), st.booleans())
+def test_splitting_into_micro_batches_changes_nothing(events, first, second, strict):
+    a, b = sorted((first, second))
+    assert deliver([events[:a], events[a:b], events[b:]], strict) == deliver([events], strict)
 
 
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 100), min_size=1, max_size=40))
 def test_ordered_arrivals_equal_batch_window_plus_earlier_ties(hours):
     hours = sorted(hours)
-    ts = np.array([h * HOUR for h in hours], dtype=np.int64)
-    _, _, counts, _ = _advance(np.zeros(0, np.int64), np.zeros(0), ts, np.ones(len(hours)), WINDOW_US, False)
-    for i, h in enumerate(hours):
-        batch = sum(1 for g in hours if h - 24 <= g < h)
-        ties_before = sum(1 for g in hours[:i] if g == h)
-        assert counts[i] == batch + ties_before
+    for i, (count, _) in enumerate(deliver([[(h * 60, 1) for h in hours]])):
+        ties_before = sum(1 for g in hours[:i] if g == hours[i])
+        assert count == sum(1 for g in hours if hours[i] - 24 <= g < hours[i]) + ties_before
+
+
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, width=64), max_size=20))
+def test_sums_are_exact(amounts):
+    total = sum(map(exact, amounts))
+    assert sum(map(exact, parts(total))) == total
+    try:
+        assert rounded(total) == math.fsum(amounts)
+    except OverflowError:
+        pass
+
+
+def test_time_grows_in_proportion_to_a_busy_account():
+    def seconds(n):
+        started = time.process_time()
+        deliver([[(i * 1440 * 3 / n, 5) for i in range(n)]])
+        return time.process_time() - started
+
+    seconds(1000)
+    assert seconds(100_000) < 30 * seconds(10_000)

@@ -17,7 +17,7 @@ from txnrisk.sources.messages import read_topic, stream_topic
 from txnrisk.sources.prediction_log import write_log
 from txnrisk.sources.tables import read_table, table_path
 from txnrisk.streaming import jobs as SJ
-from txnrisk.streaming.state import WINDOW_US
+from txnrisk.streaming.state import FEATURE_SCHEMA, WINDOW_US
 
 # Message columns that the scoring stream keeps beside the features.
 SCORED_FIELDS = ("published_at", "transaction_id", "receiver_id", "merchant_category", *config.BALANCES)
@@ -55,10 +55,22 @@ def stream_rolling_features_strict(spark: SparkSession, data_dir: str, out_dir:
 def stream_rolling_features_evicting(
     spark: SparkSession, data_dir: str, delay: str = "24 hours", out_dir: str | None = None
 ) -> DataFrame:
-    """Rolling features with bounded state: a watermark drops late deliveries and idle accounts are evicted."""
+    """Rolling features with bounded state: a watermark drops late deliveries and idle accounts are evicted.
+
+    The topic arrives one publish day at a time, as it did live, and the query resumes for
+    each day: a watermark moves only between micro-batches.  A delivery is dropped if its
+    event time lies more than `delay` behind the latest event time of the days before.
+    """
     out_dir = out_dir or run_dir(spark, "stream_rolling_evicting")
-    valid = valid_messages(topic_stream(spark, data_dir))
-    return spark.read.parquet(SJ.run_available(SJ.evicting_rolling_stream(valid, delay), out_dir))
+    topic = f"{out_dir}/topic"
+    messages = read_topic(spark, data_dir)
+    stream = SJ.evicting_rolling_stream(valid_messages(stream_topic(spark, f"{topic}/*")), delay)
+    day = F.to_date("published_at")
+    # One row per day that the topic keeps.
+    for row in messages.select(day.alias("day")).distinct().orderBy("day").collect():
+        messages.filter(day == F.lit(row["day"])).write.mode("overwrite").parquet(f"{topic}/{row['day']}")
+        data = SJ.run_available(stream, out_dir)
+    return spark.read.schema(FEATURE_SCHEMA).parquet(data)
 
 
 def stream_state_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

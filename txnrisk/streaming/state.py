@@ -9,20 +9,25 @@ late delivery cannot bring pruned history back.  With `strict`, only history
 strictly before the delivery's event time counts, which equals the batch
 window when arrivals follow event time.
 
-The state of an account is two parallel arrays (event micros, amount), bounded
-by one window of its activity.  Sums are exactly rounded (math.fsum), so they
-do not depend on micro-batch boundaries.
+The history is cut by event hour.  Each hour is a map entry of its own with one
+count and amount per event time, and one small value holds the totals of all
+hours.  A micro-batch thus reads and writes only the hours that it touches, and
+a delivery costs the same however much its account did that day.  Sums are kept
+exact and rounded once, so they do not depend on micro-batch boundaries.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import sys
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-WINDOW_US = 24 * 3600 * 1_000_000
+HOUR_US = 3600 * 1_000_000
+WINDOW_US = 24 * HOUR_US
 
 FEATURE_SCHEMA = (
     "topic_partition int, topic_offset bigint, account_id string, timestamp timestamp_ntz, amount double, "
@@ -32,111 +37,183 @@ SNAPSHOT_SCHEMA = (
     "account_id string, last_published_at timestamp_ntz, last_partition int, last_offset bigint, "
     "entries bigint, oldest_us bigint, newest_us bigint, amount_sum double"
 )
-STATE_SCHEMA = "ts array<bigint>, amt array<double>"
-
-ARRIVAL = ["published_at", "topic_partition", "topic_offset"]
-
-
-def _micros(col: pd.Series) -> np.ndarray:
-    return col.astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def _advance(ts_hist, amt_hist, ts, amts, window_us, strict):
-    if len(ts_hist) == 0 and len(ts) == 1:
-        return ts.copy(), np.asarray(amts, dtype=np.float64).copy(), np.zeros(1, dtype=np.int64), np.zeros(1)
-    counts = np.zeros(len(ts), dtype=np.int64)
-    sums = np.zeros(len(ts), dtype=np.float64)
-    for i in range(len(ts)):
-        t = ts[i]
-        keep = ts_hist >= t - window_us
-        if not keep.all():
-            ts_hist, amt_hist = ts_hist[keep], amt_hist[keep]
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]
+
+
+# Places in time (hours, or event times within an hour), each with its count and the parts of its exact sum.
+STATE_SCHEMA = "at array<bigint>, counts array<bigint>, sums array<array<double>>"
+
+# Every double is a whole multiple of two to the power of minus this.
+_UNIT = 1074
+
+
+def exact(amount: float) -> int:
+    """An amount in the smallest unit of doubles; an infinite one counts as the largest double."""
+    amount = min(max(amount, -sys.float_info.max), sys.float_info.max)
+    numerator, denominator = amount.as_integer_ratio()
+    return numerator << (_UNIT + 1 - denominator.bit_length())
+
+
+def rounded(total: int) -> float:
+    """The double nearest to an exact sum."""
+    try:
+        return total / (1 << _UNIT)
+    except OverflowError:
+        return math.inf if total > 0 else -math.inf
+
+
+def parts(total: int) -> list[float]:
+    """Doubles that add up to an exact sum; one or two for amounts of money."""
+    found = []
+    while total:
+        found.append(min(max(rounded(total), -sys.float_info.max), sys.float_info.max))
+        total -= exact(found[-1])
+    return found
+
+
+class Counts:
+    """Counts and exact amount sums by place in time, in order."""
+
+    def __init__(self, at: Iterable[int] = (), counts: Iterable[int] = (), sums: Iterable[Iterable[float]] = ()):
+        self.at, self.counts = list(at), list(counts)
+        self.sums = [sum(map(exact, p)) for p in sums]
+
+    def stored(self) -> tuple[list[int], list[int], list[list[float]]]:
+        return self.at, self.counts, [parts(s) for s in self.sums]
+
+    def add(self, at: int, count: int, amount: int) -> None:
+        """Add to a place; one whose count falls to zero goes."""
+        i = bisect_left(self.at, at)
+        if i == len(self.at) or self.at[i] != at:
+            self.at.insert(i, at)
+            self.counts.insert(i, 0)
+            self.sums.insert(i, 0)
+        self.counts[i] += count
+        self.sums[i] += amount
+        if not self.counts[i]:
+            del self.at[i], self.counts[i], self.sums[i]
+
+    def since(self, at: int) -> tuple[int, int]:
+        """Count and sum of this place and all later ones."""
+        i = bisect_left(self.at, at)
+        return sum(self.counts[i:]), sum(self.sums[i:])
+
+    def drop_before(self, at: int) -> tuple[int, int]:
+        """Remove all earlier places; returns their count and sum."""
+        i = bisect_left(self.at, at)
+        gone = sum(self.counts[:i]), sum(self.sums[:i])
+        if i:
+            del self.at[:i], self.counts[:i], self.sums[:i]
+        return gone
+
+
+class History:
+    """What one account did within the window, by hour; `load` gives the stored event times of an hour."""
+
+    def __init__(self, hours: Counts, load: Callable[[int], Counts], window_us: int = WINDOW_US):
+        self.hours, self.load, self.window_us = hours, load, window_us
+        self.count, self.total = sum(hours.counts), sum(hours.sums)
+        self.opened: dict[int, Counts] = {}
+
+    def open(self, hour: int) -> Counts:
+        """The event times of an hour; read once, and only if the hour holds any."""
+        if hour not in self.opened:
+            known = self.hours.at
+            i = bisect_left(known, hour)
+            self.opened[hour] = self.load(hour) if i < len(known) and known[i] == hour else Counts()
+        return self.opened[hour]
+
+    def deliver(self, at: int, amount: float, strict: bool = False) -> tuple[int, float]:
+        """The features of a delivery at an event time in microseconds, which then joins the history."""
+        self._drop_before(at - self.window_us)
+        count, total = self.count, self.total
+        hour, amount = at // HOUR_US, exact(amount)
         if strict:
-            sel = ts_hist < t
-            counts[i] = int(sel.sum())
-            sums[i] = math.fsum(amt_hist[sel])
-        else:
-            counts[i] = len(ts_hist)
-            sums[i] = math.fsum(amt_hist)
-        ts_hist = np.append(ts_hist, t)
-        amt_hist = np.append(amt_hist, amts[i])
-    return ts_hist, amt_hist, counts, sums
-
-
-def _arrival_ordered(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(pdf) > 1:
-        pdf = pdf.sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
-    return pdf
-
-
-def _load(state):
-    if state.exists:
-        ts, amt = state.get
-        return np.asarray(ts, dtype=np.int64), np.asarray(amt, dtype=np.float64)
-    return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float64)
-
-
-def rolling_function(strict: bool = False, window_us: int = WINDOW_US, evict: bool = False, carry: tuple[str, ...] = ()):
-    """State function for ``applyInPandasWithState`` emitting one feature row per delivery, with the columns in `carry`."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if evict and state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _arrival_ordered(batches)
-        if pdf.empty:
-            return
-        ts_hist, amt_hist = _load(state)
-        ts = _micros(pdf["timestamp"])
-        ts_hist, amt_hist, counts, sums = _advance(ts_hist, amt_hist, ts, pdf["amount"].to_numpy(dtype=np.float64), window_us, strict)
-        state.update((ts_hist.tolist(), amt_hist.tolist()))
-        if evict:
-            # Drop the account once the watermark passes a window beyond its newest event.
-            state.setTimeoutTimestamp(int(ts_hist.max() // 1000 + window_us // 1000))
-        yield pd.DataFrame(
-            {
-                "topic_partition": pdf["topic_partition"],
-                "topic_offset": pdf["topic_offset"],
-                "account_id": pdf["account_id"],
-                "timestamp": pdf["timestamp"],
-                "amount": pdf["amount"],
-                "txn_count_24h": counts,
-                "amount_sum_24h": sums,
-            }
-            | {name: pdf[name] for name in carry}
-        )
-
-    return step
-
-
-def snapshot_function(window_us: int = WINDOW_US):
-    """State function emitting the history an account holds after each micro-batch."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = _arrival_ordered(batches)
-        if pdf.empty:
-            return
-        ts_hist, amt_hist = _load(state)
-        ts_hist, amt_hist, _, _ = _advance(
-            ts_hist, amt_hist, _micros(pdf["timestamp"]), pdf["amount"].to_numpy(dtype=np.float64), window_us, False
-        )
-        state.update((ts_hist.tolist(), amt_hist.tolist()))
-        last = pdf.iloc[-1]
-        yield pd.DataFrame(
-            {
-                "account_id": [key[0]],
-                "last_published_at": [last["published_at"]],
-                "last_partition": [int(last["topic_partition"])],
-                "last_offset": [int(last["topic_offset"])],
-                "entries": [len(ts_hist)],
-                "oldest_us": [int(ts_hist.min())],
-                "newest_us": [int(ts_hist.max())],
-                "amount_sum": [math.fsum(amt_hist)],
-            }
-        )
-
-    return step
+            for n, s in (self.hours.since(hour + 1), self.open(hour).since(at)):
+                count, total = count - n, total - s
+        self.open(hour).add(at, 1, amount)
+        self._change(hour, 1, amount)
+        return count, rounded(total)
+
+    def _change(self, hour: int, count: int, amount: int) -> None:
+        self.hours.add(hour, count, amount)
+        self.count += count
+        self.total += amount
+
+    def _drop_before(self, at: int) -> None:
+        hour = at // HOUR_US
+        while self.hours.at and self.hours.at[0] < hour:
+            first = self.hours.at[0]
+            self.opened[first] = Counts()
+            self._change(first, -self.hours.counts[0], -self.hours.sums[0])
+        if self.hours.at and self.hours.at[0] == hour:
+            count, total = self.open(hour).drop_before(at)
+            if count:
+                self._change(hour, -count, -total)
+
+    def ends(self) -> tuple[int, int]:
+        """The first and last event time; the history must hold one."""
+        return self.open(self.hours.at[0]).at[0], self.open(self.hours.at[-1]).at[-1]
+
+
+def _arrival(row: Row) -> tuple:
+    return row["published_at"], row["topic_partition"], row["topic_offset"]
+
+
+class AccountFeatures(StatefulProcessor):
+    """Emits one feature row per delivery, with the columns in `carry`.
+
+    Rows need `event_us`, the event time in microseconds.  With `evict`, an account's
+    state goes once the watermark has passed a whole window beyond its last event.
+    """
+
+    def __init__(self, strict: bool = False, window_us: int = WINDOW_US, carry: tuple[str, ...] = (), evict: bool = False):
+        self.strict, self.window_us, self.carry, self.evict = strict, window_us, carry, evict
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.totals = handle.getValueState("totals", STATE_SCHEMA)
+        self.hours = handle.getMapState("hours", "hour bigint", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        stored = Counts(*self.totals.get()) if self.totals.exists() else Counts()
+        before = set(stored.at)
+        history = History(stored, lambda hour: Counts(*self.hours.getValue((hour,))), self.window_us)
+        yield from self.results(history, sorted(rows, key=_arrival))
+        for hour, times in history.opened.items():
+            if times.at:
+                self.hours.updateValue((hour,), times.stored())
+            elif hour in before:
+                self.hours.removeKey((hour,))
+        self.totals.update(history.hours.stored())
+        if self.evict:
+            for timer in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer((history.ends()[1] + self.window_us) // 1000 + 1)
+
+    def results(self, history: History, rows: list[Row]) -> Iterator[Row]:
+        result = Row(*_names(FEATURE_SCHEMA), *self.carry)
+        for row in rows:
+            count, total = history.deliver(row["event_us"], row["amount"], self.strict)
+            position = row["topic_partition"], row["topic_offset"], row["account_id"], row["timestamp"], row["amount"]
+            yield result(*position, count, total, *(row[name] for name in self.carry))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.totals.clear()
+        self.hours.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+class AccountSnapshots(AccountFeatures):
+    """Emits the history that an account holds after each micro-batch."""
+
+    def results(self, history: History, rows: list[Row]) -> Iterator[Row]:
+        for row in rows:
+            history.deliver(row["event_us"], row["amount"])
+        last = rows[-1]
+        result = Row(*_names(SNAPSHOT_SCHEMA))
+        yield result(last["account_id"], *_arrival(last), history.count, *history.ends(), rounded(history.total))
