@@ -73,6 +73,9 @@ def test_late_deliveries_are_dropped_and_idle_accounts_forgotten(spark, tmp_path
     got = {r["topic_offset"]: (r["txn_count_24h"], r["amount_sum_24h"]) for r in out.collect()}
     # Offset 4 came on the 5th for the 1st, more than a day behind the 4th.
     assert got == {0: (0, 0.0), 1: (0, 0.0), 2: (0, 0.0), 3: (1, 12.0), 5: (0, 0.0), 6: (1, 12.0)}
-    state = spark.read.format("statestore").option("stateVarName", "totals").option("batchId", 2)
-    held = state.load(str(tmp_path / "out" / "checkpoint")).collect()
-    assert {r["key"]["account_id"] for r in held} == {"busy"}
+    held = []
+    for batch in range(len(list((tmp_path / "out" / "checkpoint" / "commits").glob("[0-9]*")))):
+        state = spark.read.format("statestore").option("stateVarName", "totals").option("batchId", batch)
+        held.append({r["key"]["account_id"] for r in state.load(str(tmp_path / "out" / "checkpoint")).collect()})
+    # The idle account is forgotten once the watermark has left it behind, and known again after its next payment.
+    assert held[0] == held[-1] == {"idle", "busy"} and {"busy"} in held
