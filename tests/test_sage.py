@@ -1,14 +1,15 @@
-"""The graph network's gradients against finite differences, and a falling loss."""
+"""The graph network: gradients against finite differences, neighbourhood rows, mini-batches and a falling loss."""
 
 import numpy as np
+import pyarrow as pa
 
 from txnrisk.operators import sage as S
+from txnrisk.plans import graph as PG
 
 
 def batch(rng, b=5):
     return S.Batch(rng.normal(size=(b, 4)), rng.normal(size=(b, 3, 4)), (rng.random((b, 3)) > 0.3).astype(float),
-                   rng.normal(size=(b, 3, 2, 4)), (rng.random((b, 3, 2)) > 0.3).astype(float),
-                   (rng.random(b) > 0.5).astype(float))
+                   rng.normal(size=(b, 3, 4)), (rng.random(b) > 0.5).astype(float))
 
 
 def test_gradients_match_finite_differences():
@@ -41,9 +42,45 @@ def test_adam_lowers_the_loss():
     assert last < first
 
 
-def test_training_job_laws(spark, small_dir, tmp_path):
-    from txnrisk.plans import graph as PG
+def test_neighbourhood_rows_hold_features_and_means(spark):
+    vertices = spark.createDataFrame(
+        [(v, v % 2, [float(v), None if v == 3 else 10.0 * v, 0.0, 1.0]) for v in range(5)],
+        "node_id long, label int, features array<double>",
+    )
+    # 1 and 2 send to 0; 3 and 4 send to 1.
+    sample = spark.createDataFrame(
+        [(0, 1, 7, 1, 0), (0, 1, 8, 2, 0), (0, 2, 9, 3, 1), (0, 2, 10, 4, 1), (1, 1, 9, 3, 1)],
+        "seed_node long, hop int, edge_id long, src long, dst long",
+    )
+    rows = {r["node_id"]: r["inputs"] for r in S.neighbourhoods(vertices, sample, k1=3).collect()}
+    none = [0.0] * 9
+    assert rows[0] == [0, 0, 0, 1] + [1, 1, 10, 0, 1, 3.5, 20, 0, 1] + [1, 2, 20, 0, 1, 0, 0, 0, 0] + none
+    assert rows[1] == [1, 10, 0, 1] + [1, 3, 0, 0, 1, 0, 0, 0, 0] + none * 2
+    assert rows[4] == [4, 40, 0, 1] + none * 3
+
+
+def test_mini_batches_fill_up_across_arrow_batches():
+    def part(groups, first):
+        return pa.RecordBatch.from_pylist([{"grp": g, "label": first + i, "inputs": [1.0, 2.0]} for i, g in enumerate(groups)])
+
+    found = [(int(g), y.tolist(), x.shape) for g, y, x in S.mini_batches([part([0] * 5, 0), part([0, 0, 1], 5), part([1, 2], 8)], 3)]
+    assert found == [(0, [0, 1, 2], (3, 2)), (0, [3, 4, 5], (3, 2)), (0, [6], (1, 2)), (1, [7, 8], (2, 2)), (2, [9], (1, 2))]
+
 
+def test_partitions_do_not_change_the_network(spark, small_dir, tmp_path):
+    def run(name, partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        out = PG.train_graph_embeddings(spark, small_dir, epochs=2, batch_size=64, out_dir=str(tmp_path / name))
+        return {r["account"]: r["embedding"] for r in out.collect()}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert run("three", 3) == run("seven", 7)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_training_job_laws(spark, small_dir, tmp_path):
     a = PG.train_graph_embeddings(spark, small_dir, epochs=3, out_dir=str(tmp_path / "a"))
     b = PG.train_graph_embeddings(spark, small_dir, epochs=3, out_dir=str(tmp_path / "b"))
     ra = {r.account: r.embedding for r in a.collect()}

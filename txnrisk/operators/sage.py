@@ -5,20 +5,31 @@
     logit(v) = w . z(v) + b
     loss     = mean(-pw . y . log s(logit) - (1 - y) . log(1 - s(logit)))
 
-Every vertex is a seed.  A seed's row holds its own features, the features of
-up to 15 sampled in-neighbours and, for each of those, of up to 10 sampled
-in-neighbours: one row is bounded by the fan-out, whatever the graph.  Training
-runs mini-batch Adam within each partition on such rows, and the parameters
-(and Adam moments) of all partitions are averaged after every epoch, so only
-the 8,897 parameters ever reach the driver.
+Every vertex is a seed.  A seed's row holds its own features and, for each of up to
+15 sampled in-neighbours, that neighbour's features and the mean features of up to 10
+of its own in-neighbours, padded to a fixed length: one row is bounded by the fan-out,
+whatever the graph, and a task turns rows into arrays without a loop.
+
+Vertices are dealt into a fixed number of groups by a seeded hash.  In every epoch
+each group streams through mini-batch Adam from the same parameters, and the results
+are averaged by group size.  Groups do not depend on partitions, so neither does the
+trained network.  What reaches the driver is bounded: 8,897 parameters and their two
+moments for each of at most `MAX_GROUPS` groups.
 """
 
 from __future__ import annotations
 
-import time
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnrisk.operators.lookup import lookup_join
+
+MAX_GROUPS = 64
+# Mini-batches that a group should hold before there is a further group.
+GROUP_BATCHES = 4
+
 
 def shapes(in_dim: int = 4, hidden: int = 64, out: int = 64) -> dict[str, tuple]:
     return {"A1": (hidden, in_dim), "b1": (hidden,), "C1": (hidden, in_dim), "A2": (out, hidden), "b2": (out,),
@@ -55,43 +66,16 @@ def unflatten(vec: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndar
 
 
 class Batch:
-    """Padded arrays of a mini-batch: seed x, hop-1 x and mask, hop-2 x and mask, labels."""
-
-    def __init__(self, xv, n1, m1, n2, m2, y):
-        self.xv, self.n1, self.m1, self.n2, self.m2, self.y = xv, n1, m1, n2, m2, y
-
-
-def build_batch(pdf: pd.DataFrame, k1: int = 15, k2: int = 10, dim: int = 4) -> Batch:
-    """Pad neighbourhood rows (x, h1_src, h1_x, h2_mid, h2_x, label) into arrays."""
-    b = len(pdf)
-    xv = np.zeros((b, dim))
-    n1 = np.zeros((b, k1, dim))
-    m1 = np.zeros((b, k1))
-    n2 = np.zeros((b, k1, k2, dim))
-    m2 = np.zeros((b, k1, k2))
-    for r, row in enumerate(pdf.itertuples(index=False)):
-        xv[r] = np.asarray(row.x, dtype=float)
-        srcs = [] if row.h1_src is None else list(row.h1_src)
-        h1x = [] if row.h1_x is None else list(row.h1_x)
-        mids = [] if row.h2_mid is None else list(row.h2_mid)
-        h2x = [] if row.h2_x is None else list(row.h2_x)
-        by_mid: dict[int, list] = {}
-        for mid, vec in zip(mids, h2x):
-            by_mid.setdefault(int(mid), []).append(vec)
-        for j, (src, vec) in enumerate(zip(srcs, h1x)):
-            if j >= k1:
-                break
-            n1[r, j] = np.asarray(vec, dtype=float)
-            m1[r, j] = 1.0
-            for q, v2 in enumerate(by_mid.get(int(src), [])[:k2]):
-                n2[r, j, q] = np.asarray(v2, dtype=float)
-                m2[r, j, q] = 1.0
-    y = pdf["label"].to_numpy(dtype=float)
-    return Batch(xv, n1, m1, n2, m2, y)
-
-
-def take(batch: Batch, idx) -> Batch:
-    return Batch(batch.xv[idx], batch.n1[idx], batch.m1[idx], batch.n2[idx], batch.m2[idx], batch.y[idx])
+    """Arrays of a mini-batch: x of seeds and of hop 1, the mask of hop 1, the mean x below each hop-1 vertex, labels."""
+
+    def __init__(self, xv, n1, m1, mu, y):
+        self.xv, self.n1, self.m1, self.mu, self.y = xv, n1, m1, mu, y
+
+
+def batch_of(inputs: np.ndarray, labels: np.ndarray, k1: int, dim: int = 4) -> Batch:
+    """A mini-batch from rows of `neighbourhoods`."""
+    hop1 = inputs[:, dim:].reshape(len(inputs), k1, 2 * dim + 1)
+    return Batch(inputs[:, :dim], hop1[:, :, 1 : dim + 1], hop1[:, :, 0], hop1[:, :, dim + 1 :], labels.astype(float))
 
 
 def _softplus(x):
@@ -100,17 +84,15 @@ def _softplus(x):
 
 def forward(p: dict[str, np.ndarray], bt: Batch):
     c1 = np.maximum(bt.m1.sum(1), 1.0)[:, None]
-    c2 = np.maximum(bt.m2.sum(2), 1.0)[..., None]
     mv = (bt.n1 * bt.m1[..., None]).sum(1) / c1
     hv_pre = mv @ p["A1"].T + p["b1"] + bt.xv @ p["C1"].T
     hv = np.maximum(hv_pre, 0.0)
-    mu = (bt.n2 * bt.m2[..., None]).sum(2) / c2
-    hu_pre = mu @ p["A1"].T + p["b1"] + bt.n1 @ p["C1"].T
+    hu_pre = bt.mu @ p["A1"].T + p["b1"] + bt.n1 @ p["C1"].T
     hu = np.maximum(hu_pre, 0.0)
     agg = (hu * bt.m1[..., None]).sum(1) / c1
     z = agg @ p["A2"].T + p["b2"] + hv @ p["C2"].T
     logit = z @ p["w"] + p["b"][0]
-    cache = dict(c1=c1, mv=mv, hv_pre=hv_pre, hv=hv, mu=mu, hu_pre=hu_pre, hu=hu, agg=agg, z=z, logit=logit)
+    cache = dict(c1=c1, mv=mv, hv_pre=hv_pre, hv=hv, hu_pre=hu_pre, hu=hu, agg=agg, z=z, logit=logit)
     return z, logit, cache
 
 
@@ -134,7 +116,7 @@ def loss_and_grads(p: dict[str, np.ndarray], bt: Batch, pos_weight: float):
     dhu = dagg[:, None, :] * bt.m1[..., None] / c["c1"][:, :, None]
     dhu_pre = dhu * (c["hu_pre"] > 0)
     dhv_pre = dhv * (c["hv_pre"] > 0)
-    g["A1"] = dhv_pre.T @ c["mv"] + np.einsum("bjh,bjd->hd", dhu_pre, c["mu"])
+    g["A1"] = dhv_pre.T @ c["mv"] + np.einsum("bjh,bjd->hd", dhu_pre, bt.mu)
     g["b1"] = dhv_pre.sum(0) + dhu_pre.sum((0, 1))
     g["C1"] = dhv_pre.T @ bt.xv + np.einsum("bjh,bjd->hd", dhu_pre, bt.n1)
     return loss, g
@@ -152,103 +134,122 @@ def adam(p, g, m, v, t, lr=0.003, b1=0.9, b2=0.999, eps=1e-8):
     return out_p, out_m, out_v
 
 
-# ---------------------------------------------------------------------------
-# Spark side: neighbourhood rows, distributed training and embedding extraction
-
-NEIGHBOURHOOD_COLUMNS = ["node_id", "label", "x", "h1_src", "h1_x", "h2_mid", "h2_x"]
+def neighbourhoods(vertex_table: DataFrame, sample: DataFrame, k1: int, dim: int = 4) -> DataFrame:
+    """Rows (node_id, label, inputs), one per vertex.
 
-
-def neighbourhoods(vertex_table, sample):
-    """One row per vertex: its features, label, sampled hop-1 sources with features, hop-2 entries by middle vertex.
-
-    `sample` is the output of graph.sample_neighbors; lists are bounded by the fan-out.
+    `inputs` holds the vertex's features, then for each of `k1` in-neighbours a 1, its
+    features and the mean features of its own sampled in-neighbours; zeros stand for
+    missing neighbours.  `sample` is the output of graph.sample_neighbors.  Means are
+    added up in edge order, so they do not depend on how rows are dealt out.
     """
-    from pyspark.sql import functions as F
-
-    from txnrisk.operators.lookup import lookup_join
-
-    x = vertex_table.select("node_id", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))).alias("x"))
-    xs = x.withColumnRenamed("node_id", "src")
-    hop1 = lookup_join(sample.filter(F.col("hop") == 1), xs, "src", "inner")
-    h1 = hop1.groupBy("seed_node").agg(
-        F.sort_array(F.collect_list(F.struct("edge_id", "src", "x"))).alias("h1")
-    )
-    hop2 = lookup_join(sample.filter(F.col("hop") == 2), xs, "src", "inner")
-    h2 = hop2.groupBy("seed_node").agg(F.sort_array(F.collect_list(F.struct("dst", "edge_id", "x"))).alias("h2"))
-    rows = vertex_table.select("node_id", "label").join(x, "node_id")
-    rows = rows.join(h1.withColumnRenamed("seed_node", "node_id"), "node_id", "left").join(
-        h2.withColumnRenamed("seed_node", "node_id"), "node_id", "left"
-    )
-    return rows.select(
-        "node_id", "label", "x",
-        F.col("h1.src").alias("h1_src"), F.col("h1.x").alias("h1_x"),
-        F.col("h2.dst").alias("h2_mid"), F.col("h2.x").alias("h2_x"),
-    )
-
-
-def _epoch_function(params_vec, m_vec, v_vec, step, epoch, seed, pos_weight, batch_size, lr, like, fanout):
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    x = vertex_table.select("node_id", "label", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))).alias("x"))
+    of_source = x.select(F.col("node_id").alias("src"), "x")
+    listed = F.sort_array(F.collect_list(F.struct("edge_id", "x")))["x"]
+    below = lookup_join(sample.filter(F.col("hop") == 2), of_source, "src", "inner")
+    below = below.groupBy("seed_node", F.col("dst").alias("src")).agg(listed.alias("xs"))
+    total = F.aggregate("xs", zeros, lambda a, b: F.zip_with(a, b, lambda p, q: p + q))
+    below = below.select("seed_node", "src", F.transform(total, lambda t: t / F.size("xs")).alias("mean"))
+    hop1 = lookup_join(sample.filter(F.col("hop") == 1), of_source, "src", "inner").join(below, ["seed_node", "src"], "left")
+    one = F.concat(F.array(F.lit(1.0)), F.col("x"), F.coalesce("mean", zeros)).alias("x")
+    joined = hop1.select(F.col("seed_node").alias("node_id"), "edge_id", one).groupBy("node_id").agg(listed.alias("near"))
+    width = k1 * (2 * dim + 1)
+    near = F.coalesce(F.flatten("near"), F.array().cast("array<double>"))
+    padded = F.slice(F.concat("x", near, F.array_repeat(F.lit(0.0), width)), 1, dim + width)
+    return x.join(joined, "node_id", "left").select("node_id", "label", padded.alias("inputs"))
+
+
+def deal_groups(rows: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Whole groups in every partition, each in a seeded random order, stored for all epochs."""
+    draw = F.xxhash64(F.lit(seed), "node_id")
+    dealt = rows.withColumns({"grp": F.pmod(draw, F.lit(groups)), "draw": draw})
+    return dealt.repartition("grp").sortWithinPartitions("grp", "draw", "node_id").drop("draw").checkpoint(eager=True)
+
+
+def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, label and inputs of every row."""
+    group, label, inputs = (batch.column(batch.schema.get_field_index(c)) for c in ("grp", "label", "inputs"))
+    return group.to_numpy(), label.to_numpy(), inputs.flatten().to_numpy().reshape(len(group), -1)
+
+
+def mini_batches(batches, size: int):
+    """(group, labels, inputs) of `size` rows each, fewer at the end of a group; rows come sorted by group."""
+    held: list[tuple] = []
+    for batch in batches:
+        group, label, inputs = _arrays(batch)
+        if not len(group):
+            continue
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and held[0] != group[start]:
+                yield tuple(held)
+                held = []
+            label_rest, inputs_rest = label[start:end], inputs[start:end]
+            if held:
+                label_rest, inputs_rest = np.concatenate([held[1], label_rest]), np.concatenate([held[2], inputs_rest])
+            while len(label_rest) > size:
+                yield group[start], label_rest[:size], inputs_rest[:size]
+                label_rest, inputs_rest = label_rest[size:], inputs_rest[size:]
+            held = [group[start], label_rest, inputs_rest]
+    if held:
+        yield tuple(held)
+
+
+EPOCH_SCHEMA = "grp long, params array<double>, m array<double>, v array<double>, n long, loss_sum double, steps long"
+
+
+def _epoch(start: tuple[np.ndarray, np.ndarray, np.ndarray], step: int, pos_weight: float, size: int, lr: float, like, k1: int):
+    """One epoch of every group in a partition, each from the same start."""
+
+    def result(group, state, n, loss_sum, steps):
+        row = {"grp": group, "n": n, "loss_sum": loss_sum, "steps": steps} | dict(zip(("params", "m", "v"), map(flatten, state)))
+        return pa.RecordBatch.from_pylist([{f: row[f] for f in ("grp", "params", "m", "v", "n", "loss_sum", "steps")}])
+
     def run(batches):
-        from pyspark import TaskContext
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        data = build_batch(pdf, *fanout)
-        part = TaskContext.get().partitionId()
-        rng = np.random.default_rng([seed, epoch, part])
-        order = rng.permutation(len(pdf))
-        p, m, v = unflatten(params_vec, like), unflatten(m_vec, like), unflatten(v_vec, like)
-        t = step
-        loss_sum = 0.0
-        for start in range(0, len(order), batch_size):
-            idx = order[start:start + batch_size]
-            loss, g = loss_and_grads(p, take(data, idx), pos_weight)
-            t += 1
-            p, m, v = adam(p, g, m, v, t, lr)
-            loss_sum += loss * len(idx)
-        yield pd.DataFrame({"params": [flatten(p)], "m": [flatten(m)], "v": [flatten(v)], "rows": [len(pdf)],
-                            "loss_sum": [loss_sum], "steps": [t - step]})
+        current, state, n, loss_sum, steps = None, None, 0, 0.0, 0
+        for group, labels, inputs in mini_batches(batches, size):
+            if group != current:
+                if current is not None:
+                    yield result(current, state, n, loss_sum, steps)
+                current, state, n, loss_sum, steps = int(group), [unflatten(s, like) for s in start], 0, 0.0, 0
+            loss, gradients = loss_and_grads(state[0], batch_of(inputs, labels, k1), pos_weight)
+            steps += 1
+            state = adam(state[0], gradients, state[1], state[2], step + steps, lr)
+            loss_sum += loss * len(labels)
+            n += len(labels)
+        if current is not None:
+            yield result(current, state, n, loss_sum, steps)
 
     return run
 
 
-def train(rows, pos_weight: float, epochs: int = 20, batch_size: int = 1024, lr: float = 0.003, seed: int = 42,
-          log=print, fanout=(15, 10)):
-    """Mini-batch Adam within partitions, parameters averaged by row count after each epoch.
-
-    `rows` must be a materialized neighbourhood table so that every epoch sees
-    the same partitions.  Returns (params, per-epoch losses).
-    """
+def train(rows: DataFrame, pos_weight: float, k1: int, epochs: int = 20, size: int = 1024, lr: float = 0.003, seed: int = 42):
+    """Train on the rows of `deal_groups`; returns (params, per-epoch losses)."""
     like = init_params(seed)
     params = flatten(like)
-    m = np.zeros_like(params)
-    v = np.zeros_like(params)
-    step = 0
-    losses = []
-    schema = "params array<double>, m array<double>, v array<double>, rows long, loss_sum double, steps long"
-    for epoch in range(epochs):
-        started = time.time()
-        fn = _epoch_function(params, m, v, step, epoch, seed, pos_weight, batch_size, lr, like, tuple(fanout))
-        parts = rows.mapInPandas(fn, schema).collect()
-        total = sum(r["rows"] for r in parts)
-        params = sum(np.asarray(r["params"]) * r["rows"] for r in parts) / total
-        m = sum(np.asarray(r["m"]) * r["rows"] for r in parts) / total
-        v = sum(np.asarray(r["v"]) * r["rows"] for r in parts) / total
-        step += max(r["steps"] for r in parts)
-        losses.append(sum(r["loss_sum"] for r in parts) / total)
-        log(f"epoch {epoch + 1}: loss {losses[-1]:.6f} ({time.time() - started:.1f} s)")
-    return unflatten(params, like), losses
-
-
-def embed(rows, params: dict[str, np.ndarray], fanout=(15, 10)):
-    """z(v) for every neighbourhood row, as (node_id, embedding array<float>)."""
+    start = params, np.zeros_like(params), np.zeros_like(params)
+    step, losses = 0, []
+    for _ in range(epochs):
+        found = rows.mapInArrow(_epoch(start, step, pos_weight, size, lr, like, k1), EPOCH_SCHEMA).collect()
+        found.sort(key=lambda r: r["grp"])
+        total = sum(r["n"] for r in found)
+        start = tuple(sum(np.asarray(r[c]) * (r["n"] / total) for r in found) for c in ("params", "m", "v"))
+        step += max(r["steps"] for r in found)
+        losses.append(sum(r["loss_sum"] for r in found) / total)
+    return unflatten(start[0], like), losses
 
-    def run(batches):
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            z, _, _ = forward(params, build_batch(pdf, *fanout))
-            yield pd.DataFrame({"node_id": pdf["node_id"], "embedding": list(z.astype(np.float32))})
 
-    return rows.select(*NEIGHBOURHOOD_COLUMNS).mapInPandas(run, "node_id long, embedding array<float>")
+def embed(rows: DataFrame, params: dict[str, np.ndarray], k1: int, size: int = 1024) -> DataFrame:
+    """z(v) for every row of `deal_groups`, as (node_id, embedding array<float>)."""
+
+    def run(batches):
+        for whole in batches:
+            for begin in range(0, whole.num_rows, size):
+                batch = whole.slice(begin, size)
+                _, labels, inputs = _arrays(batch)
+                z = forward(params, batch_of(inputs, labels, k1))[0].astype(np.float32)
+                values = pa.ListArray.from_arrays(np.arange(0, z.size + 1, z.shape[1], dtype=np.int32), z.ravel())
+                ids = batch.column(batch.schema.get_field_index("node_id"))
+                yield pa.RecordBatch.from_arrays([ids, values], ["node_id", "embedding"])
+
+    return rows.mapInArrow(run, "node_id long, embedding array<float>")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk import config
 from txnrisk.operators import graph as G
+from txnrisk.operators import sage as S
 from txnrisk.operators.lookup import lookup_join
 from txnrisk.plans.history import split_records
 from txnrisk.session import run_dir
@@ -230,8 +231,6 @@ def train_graph_embeddings(
     Writes the per-epoch losses, the network weights and the embeddings with
     the account-to-node map under `out_dir`.
     """
-    from txnrisk.operators import sage as S
-
     out_dir = out_dir or run_dir(spark, "graph_embeddings")
     _, table, edge_df = _graph(spark, data_dir, fraction)
     table = table.checkpoint(eager=True)
@@ -240,17 +239,16 @@ def train_graph_embeddings(
         raise ValueError("no fraud-labelled vertex in the train window; the class weight is undefined")
     pos_weight = counts["n"] / counts["p"]
     sample = G.sample_neighbors(edge_df.checkpoint(eager=True), fanout, seed)
-    rows = S.neighbourhoods(table, sample)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    # The checkpoint fixes the partitions every epoch sees and cuts the lineage.
-    rows = rows.repartition(parts, "node_id").checkpoint(eager=True)
-    params, losses = S.train(rows, pos_weight, epochs, batch_size, lr, seed, fanout=fanout)
+    vertices = counts["p"] + counts["n"]
+    groups = max(1, min(S.MAX_GROUPS, vertices // (S.GROUP_BATCHES * batch_size)))
+    rows = S.deal_groups(S.neighbourhoods(table, sample, fanout[0]), groups, seed)
+    params, losses = S.train(rows, pos_weight, fanout[0], epochs, batch_size, lr, seed)
     spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "epoch int, loss double").write.mode(
         "overwrite").parquet(f"{out_dir}/losses")
     spark.createDataFrame(
         [(k, list(v.shape), v.ravel().astype(float).tolist()) for k, v in params.items()],
         "name string, shape array<int>, values array<double>",
     ).write.mode("overwrite").parquet(f"{out_dir}/weights")
-    emb = S.embed(rows, params, fanout).join(table.select("node_id", "account"), "node_id")
+    emb = S.embed(rows, params, fanout[0]).join(table.select("node_id", "account"), "node_id")
     emb.select("account", "node_id", "embedding").write.mode("overwrite").parquet(f"{out_dir}/embeddings")
     return spark.read.parquet(f"{out_dir}/embeddings").select("account", "embedding")
