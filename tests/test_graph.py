@@ -1,6 +1,7 @@
 """Account graph: numbering, node statistics, features, layers and exposure on hand-made graphs."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import graph as G
@@ -91,3 +92,18 @@ def test_both_ends_of_a_fraud_edge_are_labelled(spark):
         [(1, "F1", "U", 1.0, 1), (2, "F1", "U", 1.0, 0), (3, "U", "V", 1.0, 0), (4, "F1", "V", 1.0, 0), (5, "V", "V", 1.0, 0)], WIN
     )
     assert {r.account: r.label for r in G.node_stats(w).collect()} == {"F1": 1, "U": 1, "V": 0}
+
+
+@pytest.mark.parametrize("hub_senders", [0, 2, 256])
+def test_exposure_counts_distinct_fraud_accounts(spark, hub_senders):
+    """Bitmaps of busy accounts, lists of the others, and both below one receiver give the same counts."""
+    rng = np.random.default_rng(6)
+    rows = [(i, f"A{a}", f"A{b}", 1.0, int(rng.random() < 0.08)) for i, (a, b) in enumerate(rng.integers(0, 40, size=(150, 2)) // [1, 2])]
+    edges = {(u, v) for _, u, v, _, _ in rows}
+    fraud = {a for _, u, v, _, f in rows if f for a in (u, v)}
+    expected = {}
+    for v in {a for e in edges for a in e}:
+        before = {u for u, w in edges if w == v}
+        expected[v] = (len(before & fraud - {v}), len({w for w, u in edges if u in before and w in fraud} - {v}))
+    got = G.fraud_exposure(spark.createDataFrame(rows, WIN), hub_senders).collect()
+    assert {r["account"]: (r["direct"], r["indirect"]) for r in got} == expected and len(got) == len(expected)

@@ -95,6 +95,50 @@ def build_graph(window: DataFrame) -> tuple[DataFrame, DataFrame]:
     return table, edges(window, verts)
 
 
+# An account with more fraud-labelled senders passes them on as bitmaps.
+HUB_SENDERS = 256
+
+
+def fraud_exposure(window: DataFrame, hub_senders: int = HUB_SENDERS) -> DataFrame:
+    """(account, direct, indirect): distinct fraud-labelled accounts one and two edges before each account.
+
+    Ordinary accounts pass the numbers of their fraud-labelled senders on, at most
+    `hub_senders` rows per edge.  A busier account passes on bitmaps, each of 4 KB for
+    32,768 numbers, which its receivers merge: no table holds a row for every sender and
+    receiver of an account.
+    """
+    accounts = node_stats(window).select("account", "label")
+    pairs = window.select(F.col("account_id").alias("u"), F.col("receiver_id").alias("v")).distinct()
+    fraud = accounts.filter(F.col("label") == 1).select(F.col("account").alias("u"), F.lit(1).alias("one"))
+    numbered = running(fraud, order=["u"], sums=["one"]).select("u", F.col("run_one").cast("bigint").alias("n"))
+    sent = pairs.join(numbered, "u").checkpoint()
+    hubs = sent.groupBy("v").count().filter(F.col("count") > hub_senders).select("v")
+    onwards = pairs.select(F.col("u").alias("mid"), "v")
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits")
+    bucket = F.bitmap_bucket_number("n").alias("bucket")
+
+    few = sent.join(hubs, "v", "left_anti").select("n", F.col("v").alias("mid"))
+    listed = few.join(onwards, "mid").select("v", "n").distinct()
+    many = sent.join(hubs, "v", "left_semi").groupBy(F.col("v").alias("mid"), bucket).agg(bits)
+    passed = many.join(onwards, "mid").groupBy("v", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    below_hubs = passed.select("v").distinct()
+    merged = passed.unionByName(listed.join(below_hubs, "v", "left_semi").groupBy("v", bucket).agg(bits))
+    merged = merged.groupBy("v", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
+    indirect = (
+        listed.join(below_hubs, "v", "left_anti").groupBy("v").agg(F.count("*").alias("indirect"))
+        .unionByName(merged.groupBy("v").agg(F.sum("n").alias("indirect")))
+    )
+    # An account that reaches itself in two edges is no exposure of its own.
+    returned = sent.select("u", "v").join(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")), ["u", "v"])
+    returned = returned.select(F.col("u").alias("v")).distinct().withColumn("self", F.lit(1))
+    direct = sent.filter(F.col("u") != F.col("v")).groupBy("v").agg(F.count("*").alias("direct"))
+    out = accounts.select(F.col("account").alias("v"))
+    for found in (direct, indirect, returned):
+        out = out.join(found, "v", "left")
+    n = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("direct", "indirect", "self")}
+    return out.select(F.col("v").alias("account"), n["direct"].alias("direct"), (n["indirect"] - n["self"]).alias("indirect"))
+
+
 def sample_in_edges(edge_df: DataFrame, k: int, seed: int) -> DataFrame:
     """Up to k distinct incoming edges per vertex, drawn by a seeded hash of the edge id.
 

@@ -116,9 +116,10 @@ def loss_and_grads(p: dict[str, np.ndarray], bt: Batch, pos_weight: float):
     dhu = dagg[:, None, :] * bt.m1[..., None] / c["c1"][:, :, None]
     dhu_pre = dhu * (c["hu_pre"] > 0)
     dhv_pre = dhv * (c["hv_pre"] > 0)
-    g["A1"] = dhv_pre.T @ c["mv"] + np.einsum("bjh,bjd->hd", dhu_pre, bt.mu)
+    flat = dhu_pre.reshape(-1, dhu_pre.shape[2]).T
+    g["A1"] = dhv_pre.T @ c["mv"] + flat @ bt.mu.reshape(-1, bt.mu.shape[2])
     g["b1"] = dhv_pre.sum(0) + dhu_pre.sum((0, 1))
-    g["C1"] = dhv_pre.T @ bt.xv + np.einsum("bjh,bjd->hd", dhu_pre, bt.n1)
+    g["C1"] = dhv_pre.T @ bt.xv + flat @ bt.n1.reshape(-1, bt.n1.shape[2])
     return loss, g
 
 
@@ -160,10 +161,10 @@ def neighbourhoods(vertex_table: DataFrame, sample: DataFrame, k1: int, dim: int
 
 
 def deal_groups(rows: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Whole groups in every partition, each in a seeded random order, stored for all epochs."""
+    """Rows with their group, one partition per group, each in a seeded random order; stored for all epochs."""
     draw = F.xxhash64(F.lit(seed), "node_id")
     dealt = rows.withColumns({"grp": F.pmod(draw, F.lit(groups)), "draw": draw})
-    return dealt.repartition("grp").sortWithinPartitions("grp", "draw", "node_id").drop("draw").checkpoint(eager=True)
+    return dealt.repartitionById(groups, F.col("grp").cast("int")).sortWithinPartitions("draw", "node_id").drop("draw").checkpoint(eager=True)
 
 
 def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

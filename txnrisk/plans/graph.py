@@ -104,26 +104,7 @@ def unseen_account_rates(spark: SparkSession, data_dir: str, fraction: float = c
 
 def fraud_exposure_two_hops(spark: SparkSession, data_dir: str, fraction: float = config.TRAIN_FRACTION) -> DataFrame:
     """Distinct fraud-labelled accounts reaching each account in one edge, and in two edges."""
-    window = graph_window(spark, data_dir, fraction).checkpoint(eager=True)
-    labels = G.node_stats(window).select("account", "label")
-    pairs = window.select(F.col("account_id").alias("u"), F.col("receiver_id").alias("v")).distinct()
-    fraud = labels.filter(F.col("label") == 1).select(F.col("account").alias("u"))
-    fraud_out = pairs.join(fraud, "u")  # u -> v with u fraud-labelled
-    direct = fraud_out.filter(F.col("u") != F.col("v")).groupBy("v").agg(F.count("*").alias("direct"))
-    two = (
-        fraud_out.select(F.col("u").alias("w"), F.col("v").alias("mid"))
-        .join(pairs.select(F.col("u").alias("mid"), "v"), "mid")
-        .filter(F.col("w") != F.col("v"))
-        .select("w", "v")
-        .distinct()
-    )
-    indirect = two.groupBy("v").agg(F.count("*").alias("indirect"))
-    out = labels.select(F.col("account").alias("v")).join(direct, "v", "left").join(indirect, "v", "left")
-    return out.select(
-        F.col("v").alias("account"),
-        F.coalesce("direct", F.lit(0)).cast("long").alias("direct"),
-        F.coalesce("indirect", F.lit(0)).cast("long").alias("indirect"),
-    )
+    return G.fraud_exposure(graph_window(spark, data_dir, fraction).checkpoint(eager=True))
 
 
 def sample_neighbors(
