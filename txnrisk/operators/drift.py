@@ -9,8 +9,10 @@ on the current side (a day, say) compares each group with the whole baseline.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,14 +150,58 @@ def drift_report(baseline: DataFrame, current: DataFrame, grp=None, target: str
     return rows.join(F.broadcast(share), "grp").withColumn("dataset_drift", F.col("drifted_share") >= 0.5)
 
 
-def quantile_wasserstein(baseline: DataFrame, current: DataFrame, cols: Sequence[str], levels: int = 4000,
-                         accuracy: int = 100_000) -> list[tuple[str, float]]:
-    """Approximate normalized Wasserstein-1 per column from quantile sketches.
+def cut_points(summaries: Sequence, tail_steps: int = 400, per_octave: int = 8) -> np.ndarray:
+    """Points between which `interval_sums` counts: the quantiles of both sides, and points towards both extremes.
 
-    Wasserstein-1 is the integral over u in (0, 1) of |Qb(u) - Qc(u)|.  Each side
-    is summarized by a mergeable percentile sketch read at `levels` midpoints,
-    (k + 0.5) / levels, and the integral is the midpoint sum.  Only these
-    summaries reach the driver, whatever the size of the log.
+    The outer points lie ever closer together towards the outermost quantile, so that
+    rare values far from all others get intervals of their own, however far they lie.
+    """
+    quantiles = np.unique(np.concatenate([s["q"] for s in summaries]))
+    low, high = min(s["low"] for s in summaries), max(s["high"] for s in summaries)
+    shrink = 2.0 ** (-np.arange(tail_steps) / per_octave)
+    inner_low, inner_high = quantiles[0], quantiles[-1]
+    tails = [inner_low - (inner_low - low) * shrink, inner_high + (high - inner_high) * shrink]
+    return np.unique(np.clip(np.concatenate([[low, high], quantiles, *tails]), low, high))
+
+
+def interval_sums(df: DataFrame, points: dict[str, np.ndarray]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per column, how many values lie from each point to the next, and the sum of their distances to the next.
+
+    Every task adds its rows up first, so that at most one row per column and interval leaves it.
+    """
+    names = list(points)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros(len(points[n]), dtype=np.int64) for n in names]
+        gaps = [np.zeros(len(points[n])) for n in names]
+        for batch in batches:
+            for i, name in enumerate(names):
+                own, values = points[name], batch.column(i).drop_null().to_numpy(zero_copy_only=False)
+                at = np.searchsorted(own, values, side="right") - 1
+                counts[i] += np.bincount(at, minlength=len(own))
+                gaps[i] += np.bincount(at, own[np.minimum(at + 1, len(own) - 1)] - values, len(own))
+        for i in range(len(names)):
+            used = np.flatnonzero(counts[i])
+            columns = [np.full(len(used), i), used, counts[i][used], gaps[i][used]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "at", "n", "gap"])
+
+    rows = df.select(*(F.col(f"`{n}`").cast("double") for n in names)).mapInArrow(scan, "place long, at long, n long, gap double")
+    found = {n: (np.zeros(len(points[n])), np.zeros(len(points[n]))) for n in names}
+    for r in rows.groupBy("place", "at").agg(F.sum("n").alias("n"), F.sum("gap").alias("gap")).collect():
+        counts, gaps = found[names[r["place"]]]
+        counts[r["at"]], gaps[r["at"]] = r["n"], r["gap"]
+    return found
+
+
+def approx_wasserstein(baseline: DataFrame, current: DataFrame, cols: Sequence[str], levels: int = 1000,
+                       accuracy: int = 20_000) -> list[tuple[str, float]]:
+    """Approximate normalized Wasserstein-1 per column from summaries of bounded size.
+
+    Wasserstein-1 is the area between the two distribution functions.  Quantile
+    sketches give points that cut both sides into thin slices; counts and distances
+    within the slices then give each function's exact area from point to point.  Only
+    where the functions cross within a slice does the sum fall short, by less than the
+    slice holds.  Columns that are null on one side throughout are left out.
     """
     us = [(k + 0.5) / levels for k in range(levels)]
     # One sketch per (column, side): the final merges run as separate groups in parallel.
@@ -164,14 +210,21 @@ def quantile_wasserstein(baseline: DataFrame, current: DataFrame, cols: Sequence
     ).filter(F.col("value").isNotNull())
     sketches = sides.groupBy("column_name", "side").agg(
         F.percentile_approx("value", us, accuracy).alias("q"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
         F.stddev_pop("value").alias("sd"),
     ).collect()
     by = {(r["column_name"], r["side"]): r for r in sketches}
-    rows = []
-    for name in cols:
-        b, c_ = by.get((name, "b")), by.get((name, "c"))
-        if b is None or c_ is None:
-            continue
-        w = sum(abs(x - y) for x, y in zip(b["q"], c_["q"])) / levels
-        rows.append((name, w / max(b["sd"] or 0.0, 0.001)))
-    return rows
+    both = [c for c in cols if (c, "b") in by and (c, "c") in by]
+    points = {c: cut_points([by[c, "b"], by[c, "c"]]) for c in both}
+
+    def areas(df: DataFrame) -> dict[str, np.ndarray]:
+        """The area below the distribution function from each point to the next."""
+        out = {}
+        for name, (counts, gaps) in interval_sums(df, points).items():
+            before = np.cumsum(counts) - counts
+            out[name] = (before[:-1] * np.diff(points[name]) + gaps[:-1]) / counts.sum()
+        return out
+
+    b, c = areas(baseline), areas(current)
+    return [(name, float(np.abs(b[name] - c[name]).sum()) / max(by[name, "b"]["sd"] or 0.0, 0.001)) for name in both]

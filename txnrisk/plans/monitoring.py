@@ -208,11 +208,11 @@ def daily_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_drift(spark: SparkSession, data_dir: str, cut: float = 0.1) -> DataFrame:
-    """Normalized Wasserstein drift per numeric column from quantile sketches, for logs too large to sort."""
+    """Normalized Wasserstein drift per numeric column from bounded summaries, for logs too large to sort."""
     baseline, current = _drift_inputs(spark, data_dir)
     cols = D.compared_columns(baseline, current)
     numeric = [r["column_name"] for r in D.column_kinds(baseline, cols).filter("numeric").select("column_name").collect()]
-    rows = D.quantile_wasserstein(baseline, current, [c for c in cols if c in numeric])
+    rows = D.approx_wasserstein(baseline, current, [c for c in cols if c in numeric])
     out = spark.createDataFrame(rows, "column_name string, score double")
     return out.withColumn("drifted", F.col("score") >= F.lit(cut))
 
