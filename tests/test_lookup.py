@@ -1,5 +1,6 @@
 """Lookup joins give the same rows whether the lookup side is broadcast, shuffled or salted."""
 
+from txnrisk.operators.embeddings import StoredEmbeddings, attach
 from txnrisk.operators.lookup import hot_keys, lookup_join
 
 
@@ -14,6 +15,24 @@ def test_salted_join_equals_plain_join(spark):
     rdf = spark.createDataFrame(right, "key string, w double")
     assert hot_keys(ldf, ["key"]) == [("HOT",)]
     expected = rows(ldf.join(rdf, "key", "left"))
-    for max_rows in (10_000, 0):
-        assert rows(lookup_join(ldf, rdf, "key", "left", max_rows=max_rows)) == expected
-    assert rows(lookup_join(ldf, rdf, "key", "inner", max_rows=0)) == rows(ldf.join(rdf, "key", "inner"))
+    for max_bytes in (10_000, 0):
+        assert rows(lookup_join(ldf, rdf, "key", "left", max_bytes=max_bytes)) == expected
+    assert rows(lookup_join(ldf, rdf, "key", "inner", max_bytes=0)) == rows(ldf.join(rdf, "key", "inner"))
+
+
+def test_stored_embeddings_are_not_moved(spark):
+    """Lookups of few and of many accounts find the same embeddings; only the batch is shuffled."""
+    table = spark.createDataFrame([(f"a{i}", [float(i)] * 64) for i in range(500)], "account_id string, embedding array<float>")
+    rows = spark.createDataFrame([(i, f"a{i * 7}", None if i == 3 else f"a{i}") for i in range(100)], "n long, account_id string, receiver_id string")
+    stored = StoredEmbeddings(spark, table, buckets=4)
+    expected = sorted(map(tuple, attach(rows, table).collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for setting in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+            assert sorted(map(tuple, stored.attach(rows).collect())) == expected
+        plan = stored.of(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    stored_side = "".join(line for line in plan.splitlines() if line.lstrip().startswith(":"))
+    assert "SortMergeJoin" in plan and "Bucketed: true" in stored_side and "Exchange" not in stored_side

@@ -1,6 +1,6 @@
 """Key lookups against a table that may or may not be small.
 
-A lookup side with a proven small row count is broadcast.  Otherwise the join
+A lookup side of a proven small size is broadcast.  Otherwise the join
 shuffles, and keys that hold a large share of the probing rows (a busy sender,
 say) are salted: their probing rows are spread over buckets by a hash of the
 row, and only their lookup rows are copied once per bucket.  The hot-key set
@@ -11,17 +11,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A lookup side with at most this many rows is broadcast.
-BROADCAST_ROWS = 1_000_000
+# A lookup side of at most this many bytes is broadcast.
+BROADCAST_BYTES = 64 << 20
 # A key holding at least this share of the probing rows is salted.
 HOT_SHARE = 0.01
 SALT_BUCKETS = 64
 _SALT = "_salt"
 
 
+def table_bytes(df: DataFrame) -> int:
+    """About how much memory the rows of a table take: 8 bytes a value, texts by length, arrays by their number of values."""
+
+    def size(field: T.StructField) -> Column:
+        col = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return 8 + F.coalesce(F.octet_length(col), F.lit(0))
+        return F.lit(8) + 8 * F.greatest(F.size(col), F.lit(0)) if isinstance(field.dataType, T.ArrayType) else F.lit(8)
+
+    return df.agg(F.sum(sum((size(f) for f in df.schema), F.lit(0)))).first()[0] or 0
+
+
 def hot_keys(left: DataFrame, on: Sequence[str], share: float = HOT_SHARE) -> list[tuple]:
     """Keys of `left` holding at least `share` of its rows (at most 1 / share of them)."""
     counts = left.groupBy(*on).count()
@@ -45,13 +58,13 @@ def lookup_join(
     right: DataFrame,
     on: Sequence[str] | str,
     how: str = "left",
-    max_rows: int = BROADCAST_ROWS,
+    max_bytes: int = BROADCAST_BYTES,
     hot_share: float = HOT_SHARE,
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join `left` to a lookup table: broadcast when proven small, else shuffle with hot keys salted."""
     on = [on] if isinstance(on, str) else list(on)
-    if right.count() <= max_rows:
+    if table_bytes(right) <= max_bytes:
         return left.join(F.broadcast(right), on=on, how=how)
     hot = hot_keys(left, on, hot_share)
     if not hot:

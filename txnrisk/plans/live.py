@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk import config
 from txnrisk.functions.columns import MONEY_DECIMAL, hour_start, micros
 from txnrisk.operators import trees as TR
-from txnrisk.operators.embeddings import attach
+from txnrisk.operators.embeddings import StoredEmbeddings, attach
 from txnrisk.operators.features import check_features, feature_value, uses_graph
 from txnrisk.plans.messages import MESSAGE_COLUMNS, POSITION, rejected_messages, valid_messages
 from txnrisk.plans.registry import packed_run, resolve_run
@@ -128,7 +128,7 @@ SCORE_COLUMNS = [*POSITION, "transaction_id", "account_id", "txn_count_24h", "am
 def batch_scorer(spark: SparkSession, data_dir: str, run_id: str | None, threshold: float, registry: str | None = None):
     """A function that scores deliveries with stream features by a registered run; the model loads once here.
 
-    It takes one micro-batch as an ordinary table, so embeddings are looked up there whatever their number.
+    It takes one micro-batch as an ordinary table and looks up the embeddings of its accounts only.
     """
     if not 0.0 <= threshold <= 1.0:
         raise ValueError("threshold must lie in [0, 1]")
@@ -136,9 +136,11 @@ def batch_scorer(spark: SparkSession, data_dir: str, run_id: str | None, thresho
     prob = TR.probability_udf([packed], feature_value)[0]
     cats = {f"merchant_category_{c}": feature_value(f"merchant_category_{c}") for c in config.SERVED_CATEGORIES}
 
+    stored = StoredEmbeddings(spark, read_table(spark, data_dir, "account_embeddings")) if uses_graph(packed.features) else None
+
     def score(rows: DataFrame) -> DataFrame:
-        if uses_graph(packed.features):
-            rows = attach(rows, read_table(spark, data_dir, "account_embeddings"))
+        if stored:
+            rows = stored.attach(rows)
         return rows.withColumns(cats).withColumn("fraud_probability", prob).withColumn(
             "predicted_fraud", (F.col("fraud_probability") >= F.lit(threshold)).cast("int")
         )
