@@ -4,12 +4,12 @@ Lines are normalised and hashed, and for every line the distinct documents of it
 host are counted.  Lines above the limit are boilerplate and are removed; a
 document that has too little left is rejected.
 
-Copies of a document would make all its lines look common, so documents are
-counted by an identity that covers all their lines.  Where a line passes the limit
-with exact copies counted once, its documents are looked at again: lines that nearly
-repeat each other form a family, and documents whose lines are of the same families
-count once.  An edit leaves a line in its family, so near copies fall together,
-while documents with a line of their own stay apart however much else they share.
+Copies of a document would make all its lines look common, so copies and near
+copies count as one document.  Whole documents are compared, by their sets of
+distinct words: two of one host are near copies if `NEAR` of all words that either
+has are in both.  Documents that share most lines but have a sentence of their own
+stay apart, however many there are.  A set is held as its `SKETCH` smallest word
+hashes, which is exact for most documents and a fair sample of longer ones.
 """
 
 from __future__ import annotations
@@ -23,12 +23,14 @@ from txnrisk.session import shared_dir
 
 WINDOW_WORDS = 8
 SYMBOLS = r"[#*$%&|<>]+"
-# Lines of fewer words are near each other only if equal; a change of one word is too large a part of them.
-LEAST_WORDS = 5
-# Lines up to the first length are compared without each of their words, lines from the second on by passages.
-SHORT_WORDS, LONG_WORDS = 20, 12
-PASSAGE_WORDS, PASSAGES = 4, 9
-# The parts of a line that is written without spaces.
+# Similarity of near copies, between a document with one new word in 40 (0.9) and one with a new word in 10 (0.83).
+NEAR = 0.87
+SKETCH = 256
+# Documents are compared if two neighbours agree among this many smallest hashes.
+NEIGHBOURS = 12
+# Texts with longer words on average are written without spaces, and their signs are compared instead.
+LONGEST_WORDS = 15
+# The parts of a text that is written without spaces.
 SIGNS = r"[\x21-\x7E]+|[^\x00-\x7F]"
 
 
@@ -67,72 +69,60 @@ def _normal(line: Column) -> Column:
     return F.btrim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), r"[\x20\x09-\x0D]+", " "))
 
 
-def _near_keys(normal: Column) -> Column:
-    """Keys of a normalised line; lines that nearly repeat each other have one in common.
+def _sketch(normal_lines: Column) -> Column:
+    """The smallest hashes of the distinct words of a text's normalised lines, in order."""
 
-    Short lines share a key if they differ in one word, which may be missing.  Long
-    ones share one if two neighbours agree among the smallest hashes of their passages.
-    """
+    def parts(text: Column) -> Column:
+        spaced = F.split(text, " ")
+        signs = F.regexp_extract_all(text, F.lit(SIGNS), F.lit(0))
+        return F.when(F.length(text) <= F.size(spaced) * (LONGEST_WORDS + 1), spaced).otherwise(signs)
 
-    def keys(parts: Column) -> Column:
-        size = F.size(parts)
-        none = F.array().cast("array<bigint>")
-        hashes = F.transform(parts, lambda word: F.xxhash64(word))
-        total = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
-        without = let(
-            F.struct(hashes.alias("words"), total.alias("total")),
-            lambda x: F.concat(
-                F.array(F.xxhash64(x["total"], size)),
-                F.transform(x["words"], lambda word: F.xxhash64(x["total"].bitwiseXOR(word), size - 1)),
-            ),
-        )
-        passages = F.transform(
-            F.sequence(F.lit(1), size - (PASSAGE_WORDS - 1)), lambda i: F.xxhash64(F.slice(parts, i, F.lit(PASSAGE_WORDS)))
-        )
-        neighbours = let(
-            F.slice(F.sort_array(F.array_distinct(passages)), 1, PASSAGES),
-            lambda low: F.transform(F.slice(low, F.lit(2), F.size(low)), lambda h, i: F.xxhash64(F.get(low, i), h)),
-        )
-        return F.concat(
-            F.when((size >= LEAST_WORDS) & (size <= SHORT_WORDS), without).otherwise(none),
-            F.when(size >= LONG_WORDS, neighbours).otherwise(none),
-        )
+    found = let(F.array_join(normal_lines, " "), parts)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda word: F.hash(word)))), 1, SKETCH)
 
-    spaced = F.split(normal, " ")
-    signs = F.regexp_extract_all(normal, F.lit(SIGNS), F.lit(0))
-    return let(F.when(F.size(spaced) >= LEAST_WORDS, spaced).otherwise(signs), keys)
 
+def _similarity(a: Column, b: Column) -> Column:
+    """The share of common words among all words of two sketches, as far as both reach."""
+    none = F.lit(2**31 - 1)
+    ends = [F.when(F.size(x) == SKETCH, F.array_max(x)).otherwise(none) for x in (a, b)]
 
-def _families(texts: DataFrame) -> DataFrame:
-    """Rows (node, component) for the hashes of all lines of `texts` that nearly repeat another one."""
-    normal = F.transform(F.filter(lines(F.col("text")), has_word), _normal)
-    found = texts.select(F.explode(F.array_distinct(normal)).alias("line"))
-    keyed = found.select(F.xxhash64("line").alias("hash"), F.explode(F.array_distinct(_near_keys(F.col("line")))).alias("near"))
-    keyed = keyed.distinct().checkpoint()
-    lowest = keyed.groupBy("near").agg(F.min("hash").alias("low"), F.count("*").alias("n")).filter("n > 1")
-    return connected_components(keyed.join(lowest, "near"), "hash", "low")
+    def compare(end: Column) -> Column:
+        own = [F.filter(x, lambda h: h <= end) for x in (a, b)]
+        shared = F.size(F.array_intersect(*own))
+        return shared / (F.size(own[0]) + F.size(own[1]) - shared)
 
+    return let(F.least(*ends), compare)
 
-def _common_lines(docs: DataFrame, measured: DataFrame, max_documents: int, id_col: str, text_col: str) -> DataFrame:
+
+def _near_copies(documents: DataFrame) -> DataFrame:
+    """Rows (node, component) for documents (site, document, sketch) that are near copies of another one of their site.
+
+    Of the documents that share a key, each is compared with the lowest only, so work
+    grows with the documents and not with their pairs.
+    """
+    low = F.slice("sketch", 1, NEIGHBOURS)
+    keys = let(low, lambda x: F.transform(F.slice(x, F.lit(2), F.size(x)), lambda h, i: F.xxhash64("site", F.get(x, i), h)))
+    keyed = documents.select("document", F.explode(keys).alias("near"))
+    lowest = keyed.groupBy("near").agg(F.min("document").alias("low"), F.count("*").alias("n")).filter("n > 1")
+    pairs = keyed.join(lowest, "near").filter("document != low").select("document", "low").distinct().checkpoint()
+    ends = pairs.select(F.explode(F.array("document", "low")).alias("document")).distinct()
+    named = documents.select("document", "sketch").join(ends, "document", "left_semi")
+    both = pairs.join(named, "document").join(named.select(F.col("document").alias("low"), F.col("sketch").alias("other")), "low")
+    return connected_components(both.filter(_similarity(F.col("sketch"), F.col("other")) >= NEAR), "document", "low")
+
+
+def _common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
     """Rows (at, common): sites, and hashes of lines on more than `max_documents` of their distinct documents."""
     seen = measured.select("site", "document", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("hash"))
     seen = seen.distinct()
-    often = seen.groupBy("site", "hash").count().filter(F.col("count") > max_documents).select("site", "hash").checkpoint()
+    often = seen.groupBy("site", "hash").count().filter(F.col("count") > max_documents).select("site", "hash")
     hits = seen.join(often, ["site", "hash"]).checkpoint()
     involved = hits.select("document").distinct()
-    keys = measured.select("document", "key").join(involved, "document").groupBy("document").agg(F.min("key").alias("key"))
-    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(f"`{text_col}`").alias("text"))
-    families = _families(texts.join(keys.select("key"), "key", "left_semi"))
-    family = F.coalesce("component", "hash")
-    identity = (
-        seen.join(involved, "document", "left_semi")
-        .join(families, F.col("hash") == F.col("node"), "left")
-        .groupBy("document")
-        .agg(F.xxhash64(F.sort_array(F.collect_set(family))).alias("identity"))
-    )
+    documents = measured.groupBy("document").agg(F.first("site").alias("site"), F.first("sketch").alias("sketch"))
+    copies = _near_copies(documents.join(involved, "document", "left_semi"))
     return (
-        hits.join(identity, "document")
-        .select("site", "hash", "identity")
+        hits.join(copies, F.col("document") == F.col("node"), "left")
+        .select("site", "hash", F.coalesce("component", "document").alias("identity"))
         .distinct()
         .groupBy(F.col("site").alias("at"), F.col("hash").alias("common"))
         .count()
@@ -153,13 +143,13 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
             F.transform(lines(text), lambda line, i: F.struct(i.alias("place"), line.alias("line"))),
             lambda x: has_word(x["line"]),
         ).alias("lines"),
-    )
+    ).withColumn("normal", F.transform("lines", lambda x: _normal(x["line"])))
     plain = F.transform("lines", lambda x: x["line"])
 
-    def entry(x: Column) -> Column:
+    def entry(x: Column, i: Column) -> Column:
         return F.struct(
             x["place"].alias("place"),
-            F.xxhash64(_normal(x["line"])).alias("hash"),
+            F.xxhash64(F.get("normal", i)).alias("hash"),
             F.regexp_count(x["line"], F.lit(WORD)).alias("n"),
         )
 
@@ -174,6 +164,7 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
         (F.size("lines") - F.size(F.array_distinct(plain))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
         F.transform("lines", entry).alias("lines"),
+        _sketch(F.col("normal")).alias("sketch"),
     )
     hashes = F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["hash"])))
     return measured.withColumn("document", F.xxhash64("site", hashes))
@@ -202,14 +193,14 @@ def judge_documents(
     """
     shared_dir(docs.sparkSession)
     measured = _measured(docs, id_col, text_col, host_col).checkpoint()
-    common = _common_lines(docs, measured, max_documents, id_col, text_col)
+    common = _common_lines(measured, max_documents)
     found = (
         measured.select("row", "site", F.inline("lines"))
         .join(common, (F.col("site") == F.col("at")) & (F.col("hash") == F.col("common")))
         .groupBy(F.col("row").alias("hit"))
         .agg(F.sum("n").alias("n_common"), F.sort_array(F.collect_list("place")).alias("common_lines"))
     )
-    judged = measured.drop("lines").join(found, F.col("row") == F.col("hit"), "left")
+    judged = measured.drop("lines", "sketch").join(found, F.col("row") == F.col("hit"), "left")
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated_percent)
     left = F.col("n_words") - F.coalesce("n_common", F.lit(0))
     kept = ~base_failed & (left >= min_words) & (left >= F.col("n_words") * min_left)
