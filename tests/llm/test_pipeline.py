@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on made-up documents."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -33,3 +34,30 @@ def test_near_duplicates_are_chosen_by_row_not_by_id(spark):
     left = corpus_pipeline.near_duplicates(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted([(a, None), (b, None), (c, 1), (d, 1)])
+
+
+def test_whole_pipeline_keeps_rows_and_columns(spark, tmp_path):
+    """Rows without an id, repeated rows and columns with common names go through all stages."""
+    rng = random.Random(14)
+    texts = ["\n".join(" ".join(made_up_words(rng, 12)) for _ in range(4)) for _ in range(30)]
+    rows = [(None if i % 3 == 0 else i, t, "a", i, [i], "t", f"r{i}") for i, t in enumerate(texts)]
+    rows += [rows[0], rows[1], (99, None, None, 0, [], "", ""), (98, "", None, 0, [], "", "")]
+    columns = "doc_id long, text string, source string, _key long, _lines array<int>, _text string, _row string"
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "documents.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # One source of equal weight is taken once whole and a second time in part.
+    assert {(r["doc_id"], r["_key"], tuple(r["_lines"]), r["_text"], r["_row"]) for r in out} == {
+        (r[0], r[3], tuple(r[4]), r[5], r[6]) for r in rows[:30]
+    }
+    assert all(r["ids"] for r in out)
+
+
+def test_of_equal_rows_one_keeps_its_lines(spark):
+    docs = spark.createDataFrame([(1, "x y\nz")] * 3 + [(None, "p q")] * 2 + [(2, "z\nn")], "doc_id long, text string")
+    left = corpus_pipeline.repeated_lines(spark, docs, "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, "x y\nz"), (2, "n"), (None, "p q")])
+
+
+def test_stages_take_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from txnrisk.llm.lines import drop_lines, has_word, lines, row_key, words
+from txnrisk.llm.lines import drop_lines, has_word, lines, one_of_each, row_key, words
 from txnrisk.session import run_dir, shared_dir
 
 # Words are counted in this many hashed classes; the table of counts is a constant of fixed size.
@@ -119,7 +119,7 @@ def repeated_lines(
     only blank ones, always stay and are not counted in `n_lines`.  A line written
     without spaces is one word, so it goes if it is repeated exactly.  Null
     and empty texts have no lines, an empty table gives an empty result, and rows
-    that repeat an id follow each other as documents of their own.
+    that repeat an id are documents of their own: of equal rows, one keeps its lines.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -172,10 +172,17 @@ def repeated_lines(
         return F.when(F.size(F.array_distinct(words(F.lower(line)))) >= min_words, i)
 
     places = F.filter(F.transform(lines(F.col("text")), place), lambda i: i.isNotNull())
-    compared = documents.select("id", "key", places.alias("compared"))
-    removed = F.array_except("compared", F.coalesce("kept", F.array().cast("array<int>")))
+    # Written once, so that equal rows are told apart by the same numbers wherever they are read.
+    documents.select("id", "key", places.alias("compared"), F.monotonically_increasing_id().alias("row")).write.parquet(f"{out}/rows")
+    compared = spark.read.parquet(f"{out}/rows")
+    equal = compared.groupBy(F.col("key").alias("equal_key")).agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
+    equal = equal.filter("n > 1").drop("n")
+    is_later = F.coalesce(F.col("row") != F.col("first_row"), F.lit(False))
+    staying_lines = F.when(~is_later, F.col("kept"))
+    removed = F.array_except("compared", F.coalesce(staying_lines, F.array().cast("array<int>")))
     return (
         compared.join(kept, F.col("key") == F.col("kept_key"), "left")
+        .join(equal, F.col("key") == F.col("equal_key"), "left")
         .withColumn("lines", removed)
         .select(
             F.col("id").alias(id_col),
@@ -189,6 +196,7 @@ def repeated_lines(
 
 def drop_repeats(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without their removed lines; those that lose their last word go.  Columns are those of `docs`."""
-    hit = repeats.filter("n_removed > 0").groupBy("key").agg(F.first("lines").alias("lines"))
-    left = drop_lines(docs, hit, text_col, id_col)
+    # Of equal rows, the first has the fewest removed lines, and the others have none left.
+    hit = repeats.groupBy("key").agg(F.min_by("lines", "n_removed").alias("lines")).filter(F.size("lines") > 0)
+    left = drop_lines(one_of_each(docs, repeats, text_col, id_col), hit, text_col, id_col)
     return left.filter(has_word(F.col(f"`{text_col}`")))

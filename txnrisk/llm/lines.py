@@ -35,6 +35,19 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
+def one_of_each(docs: DataFrame, keys: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """One row of every group of rows with equal id and text; `keys` has `row_key` once for every row."""
+    several = keys.groupBy("key").count().filter("count > 1").select("key")
+    keyed = docs.select(F.struct(*_columns(docs)).alias("doc"), row_key(id_col, text_col).alias("key"))
+    once = keyed.join(several, "key", "left_anti").select("doc")
+    first = keyed.join(several, "key", "left_semi").groupBy("key").agg(F.first("doc").alias("doc")).select("doc")
+    return once.union(first).select(*(F.col("doc")[c].alias(c) for c in docs.columns))
+
+
 def drop_lines(
     docs: DataFrame, dropped: DataFrame, text_col: str = "text", id_col: str = "doc_id", how: str = "left"
 ) -> DataFrame:
@@ -44,21 +57,19 @@ def drop_lines(
 
     Columns stay as they are; a column n_chars, if there is one, is counted anew.
     """
-    names = docs.columns
-    keyed = docs.withColumn("_key", row_key(id_col, text_col))
-    hit = dropped.select(F.col("key").alias("_key"), F.col("lines").alias("_lines"))
-    joined = keyed.join(hit, "_key", how)
-    all_lines = F.split(F.col(f"`{text_col}`"), "\n")
+    keyed = docs.select(F.struct(*_columns(docs)).alias("doc"), row_key(id_col, text_col).alias("key"))
+    joined = keyed.join(dropped.select("key", "lines"), "key", how)
+    text = F.col("doc")[text_col]
     left = let(
-        all_lines,
+        F.split(text, "\n"),
         lambda x: F.array_join(
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_lines")), lambda i: F.get(x, i)), "\n"
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("lines")), lambda i: F.get(x, i)), "\n"
         ),
     )
-    text = F.when(F.col("_lines").isNull(), F.col(f"`{text_col}`")).otherwise(left)
-    joined = joined.withColumn("_text", text)
-    out = {c: F.col(f"`{c}`") for c in names} | {text_col: F.col("_text").alias(text_col)}
-    if "n_chars" in names:
-        changed = F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length("_text"))
-        out["n_chars"] = changed.cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    return joined.select(*(out[c] for c in names))
+    changed = F.struct(F.when(F.col("lines").isNull(), text).otherwise(left).alias("text"), F.col("lines").isNotNull().alias("new"))
+    joined = joined.select("doc", changed.alias("left"))
+    out = {c: F.col("doc")[c].alias(c) for c in docs.columns} | {text_col: F.col("left.text").alias(text_col)}
+    if "n_chars" in out:
+        counted = F.when(F.col("left.new"), F.length("left.text")).otherwise(F.col("doc")["n_chars"])
+        out["n_chars"] = counted.cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return joined.select(*out.values())

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.llm.lines import row_key
 from txnrisk.session import shared_dir
 
 # Documents that one running sum covers on average; the sums of such runs are added up next.
@@ -69,22 +70,25 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Rows (id column, size, source_size, target, copies, taken, virtual_finish, virtual_round), one for
+    """Rows (id column, key, size, source_size, target, copies, taken, virtual_finish, virtual_round), one for
     every row of `docs`.  A source's next copies finish a `virtual_round` later.
 
     `copies` says how often the mix takes the document, at most `repeats` times,
     and `taken` the words this makes.  A copy is taken when its middle is served
     by the cut, so a source misses its target by half a document at most.  The
-    shuffle is a hash of the id, so reruns agree; rows that repeat an id are
+    shuffle is a hash of id and text, so reruns agree; rows that repeat an id are
     documents of their own.  Null and empty texts have size 0, a null source is a
     source like any other, and an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     sizes = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+        F.col(f"`{id_col}`").alias("id"),
+        row_key(id_col, text_col).alias("key"),
+        F.col(f"`{source_col}`").alias("source"),
+        word_count(F.col(f"`{text_col}`")).alias("size"),
     ).checkpoint()
     runs = 1 << max(0, math.ceil(math.log2(max(1, sizes.count()) / RUN_ROWS)))
-    dealt = sizes.withColumn("order", F.xxhash64(F.lit(seed), "id")).withColumn(
+    dealt = sizes.withColumn("order", F.xxhash64(F.lit(seed), "key")).withColumn(
         "run", F.pmod(F.shiftright("order", 40), F.lit(runs)).cast("int")
     )
     pieces = dealt.groupBy("source", "run").agg(F.sum("size").alias("run_size"))
@@ -94,7 +98,7 @@ def mix_sources(
     starts = starts.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
         F.col("source").alias("name"), F.col("run").alias("piece"), "start", "source_size", "weight", "target", "cut"
     )
-    within = Window.partitionBy("source", "run").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "run").orderBy("order", "key").rowsBetween(Window.unboundedPreceding, 0)
     queued = dealt.withColumn("served", F.sum("size").over(within)).join(
         starts, F.col("source").eqNullSafe(F.col("name")) & (F.col("run") == F.col("piece"))
     )
@@ -104,6 +108,7 @@ def mix_sources(
     copies = sum((taken.cast("int") for taken in rounds), F.lit(0))
     return queued.select(
         F.col("id").alias(id_col),
+        "key",
         "size",
         "source_size",
         "target",
@@ -114,18 +119,18 @@ def mix_sources(
     )
 
 
-def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents of a mix, repeated as often as it takes them, in the global order of virtual finish times.
 
-    Columns are those of `docs`.  Rows that repeat an id are taken alike, rows with a null id are left out.
+    Columns are those of `docs`.  Rows with equal id and text are taken alike; rows without an id are documents
+    like any other.
     """
     taken = (
         mix.filter("copies > 0")
-        .groupBy(F.col(id_col).alias("_id"))
-        .agg(F.max("copies").alias("_copies"), F.min(F.struct("virtual_finish", "virtual_round")).alias("_time"))
+        .groupBy("key")
+        .agg(F.max("copies").alias("copies"), F.min(F.struct("virtual_finish", "virtual_round")).alias("time"))
     )
-    copies = docs.join(taken, docs[id_col] == taken["_id"]).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    )
-    order = F.col("_time.virtual_finish") + F.col("_copy") * F.col("_time.virtual_round")
-    return copies.orderBy(order, "_id").select(*(docs[f"`{c}`"] for c in docs.columns))
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row_key(id_col, text_col).alias("key"))
+    copies = keyed.join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    order = F.col("time.virtual_finish") + F.col("copy") * F.col("time.virtual_round")
+    return copies.orderBy(order, "key").select(*(F.col("doc")[c].alias(c) for c in docs.columns))
