@@ -27,13 +27,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     are judged like any other; a row with an id goes before one without.
     """
     path = run_dir(spark, "near_duplicates")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
     # Written once, so that every reader sees the same numbers.
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), whole).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = simhash.near_duplicates(rows, id_col="_row", width=4, radius=4).select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(first.select("_row"), "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    texts = rows.select("row", "doc.text")
+    groups = simhash.near_duplicates(texts, id_col="row", width=4, radius=4).select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    left = rows.join(first.select("row"), "row", "left_semi")
+    return left.select(*(F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
