@@ -27,7 +27,9 @@ SYMBOLS = r"[#*$%&|<>]+"
 NEAR = 0.87
 SKETCH = 256
 # Documents are compared if two neighbours agree among this many smallest hashes.
-NEIGHBOURS = 12
+NEIGHBOURS = 8
+# Up to this many documents (8 bytes each) are listed in a broadcast to pick out their sketches.
+BROADCAST_DOCUMENTS = 1_000_000
 # Texts with longer words on average are written without spaces, and their signs are compared instead.
 LONGEST_WORDS = 15
 # The parts of a text that is written without spaces.
@@ -94,21 +96,30 @@ def _similarity(a: Column, b: Column) -> Column:
     return let(F.least(*ends), compare)
 
 
-def _near_copies(documents: DataFrame) -> DataFrame:
-    """Rows (node, component) for documents (site, document, sketch) that are near copies of another one of their site.
+def _sketches(measured: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The sketches of the wanted documents, once each; only these are moved while a list of their numbers is small."""
+    if wanted.count() <= BROADCAST_DOCUMENTS:
+        wanted = F.broadcast(wanted)
+    found = measured.select("document", "sketch").join(wanted, "document", "left_semi")
+    return found.groupBy("document").agg(F.first("sketch").alias(name))
+
+
+def _near_copies(measured: DataFrame, involved: DataFrame) -> DataFrame:
+    """Rows (node, component) for the involved documents that are near copies of another one of their site.
 
     Of the documents that share a key, each is compared with the lowest only, so work
     grows with the documents and not with their pairs.
     """
     low = F.slice("sketch", 1, NEIGHBOURS)
     keys = let(low, lambda x: F.transform(F.slice(x, F.lit(2), F.size(x)), lambda h, i: F.xxhash64("site", F.get(x, i), h)))
-    keyed = documents.select("document", F.explode(keys).alias("near"))
-    lowest = keyed.groupBy("near").agg(F.min("document").alias("low"), F.count("*").alias("n")).filter("n > 1")
-    pairs = keyed.join(lowest, "near").filter("document != low").select("document", "low").distinct().checkpoint()
-    ends = pairs.select(F.explode(F.array("document", "low")).alias("document")).distinct()
-    named = documents.select("document", "sketch").join(ends, "document", "left_semi")
-    both = pairs.join(named, "document").join(named.select(F.col("document").alias("low"), F.col("sketch").alias("other")), "low")
-    return connected_components(both.filter(_similarity(F.col("sketch"), F.col("other")) >= NEAR), "document", "low")
+    keyed = measured.select("document", F.explode(keys).alias("near"))
+    lowest = keyed.groupBy("near").agg(F.min("document").alias("low"), F.max("document").alias("high")).filter("low != high")
+    pairs = keyed.join(lowest, "near").filter("document != low").select("document", "low").distinct()
+    pairs = pairs.join(involved, "document", "left_semi").checkpoint()
+    for end, name in (("document", "own"), ("low", "other")):
+        wanted = pairs.select(F.col(end).alias("document")).distinct()
+        pairs = pairs.join(_sketches(measured, wanted, name).withColumnRenamed("document", end), end)
+    return connected_components(pairs.filter(_similarity(F.col("own"), F.col("other")) >= NEAR), "document", "low")
 
 
 def _common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
@@ -118,8 +129,7 @@ def _common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
     often = seen.groupBy("site", "hash").count().filter(F.col("count") > max_documents).select("site", "hash")
     hits = seen.join(often, ["site", "hash"]).checkpoint()
     involved = hits.select("document").distinct()
-    documents = measured.groupBy("document").agg(F.first("site").alias("site"), F.first("sketch").alias("sketch"))
-    copies = _near_copies(documents.join(involved, "document", "left_semi"))
+    copies = _near_copies(measured, involved)
     return (
         hits.join(copies, F.col("document") == F.col("node"), "left")
         .select("site", "hash", F.coalesce("component", "document").alias("identity"))
