@@ -2,18 +2,21 @@
 
 Every block of a page is a line with a ratio of text characters to tags.  Articles
 are runs of high ratios, menus and lists of links runs of low ones.  The ratios are
-smoothed with a Gaussian, so that a short paragraph inside an article stands with
-its neighbours, and lines above the threshold form the content cluster.  The
-smallest element that holds nearly all text, lists of links aside, is found and
-widened to the article, main or content element around it.  The blocks of that
-region are the main text, short ones included; without such an element, so are the
-blocks of the cluster outside.  Elements that say what they are, by tag, role, class
-or id, do not count as content unless the page's article is inside them.
+smoothed with a Gaussian, so that a short paragraph or a linked title stands with its
+neighbours, and lines above the threshold form the content clusters.  The clusters
+choose the region: the smallest element that holds nearly all of their text, or the
+article, main or content element around it.  All blocks of an article are main text,
+links and short lines included.  In a region that no element names, a run of linked
+lines counts only if its smoothed ratios do, and clusters outside count as well.
+
+Elements that say that they stand beside an article, by tag, role, class or id, are
+left out unless the article is inside them.  A word marked so within a sentence stays.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,8 +46,12 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 # Share of a page's text from which a form, or an element with such a name, holds the page itself.
 PAGE_SHARE = 0.75
 SIGMA = 2.0
-# Share of the text that the region has to hold.
+# Lines belong to a cluster from this part of the mean smoothed ratio on.
+THRESHOLD = 0.3
+# Share of the clusters' text that the region has to hold.
 REGION_SHARE = 0.9
+# Share of linked characters from which a line is a link.
+LINKED_SHARE = 0.8
 OUT_ROWS = 500
 
 
@@ -60,119 +67,147 @@ def _named(attrs, words: frozenset[str]) -> bool:
 
 
 class Blocks(HTMLParser):
-    """Collects a page's blocks as (text, tags, linked characters, enclosing elements)."""
+    """Collects a page's blocks as (text, tags, linked characters, innermost block element).
+
+    Block elements are numbered as they open, from 1, so that element e holds the numbers
+    from e up to `ends[e]`, that one not included; 0 is the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, skipped
-        self.path: tuple[int, ...] = ()
-        self.count = self.tags = self.linked = 0
-        self.skipped = self.links = self.articles = 0
+        self.blocks: list[tuple[str, int, int, int]] = []
+        self.ends = [0]
+        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number or 0 if inline, skipped, marked
+        self.named: Counter[str] = Counter()  # open elements by tag
+        self.around = [("", 0)]  # open block elements
+        self.tags = self.linked = 0
+        self.skipped = self.marked = 0
         self.parts: list[str] = []
+        self.plain = False  # whether the block has text outside marked elements
         self.beside: dict[int, bool] = {}  # elements beside an article; true if they may hold the page itself
-        self.regions: dict[int, tuple[int, ...]] = {}  # articles with the elements around them
-        self.contents: set[int] = set()
+        self.articles: list[int] = []
+        self.contents: list[int] = []
 
     def _end_block(self):
         if self.parts:
             text = " ".join("".join(self.parts).split())
-            if text:
-                self.blocks.append((text, self.tags, self.linked, self.path))
+            if text and self.plain:
+                self.blocks.append((text, self.tags, min(self.linked, len(text)), self.around[-1][1]))
             self.parts = []
+        self.plain = False
         self.tags = self.linked = 0
 
-    def _skips(self, tag, attrs):
-        if tag in SKIPPED or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
-            return True
-        return tag in INLINE and _named(attrs, BESIDE_WORDS)
-
-    def _place(self, tag, attrs):
-        """Note what the block element that has just been opened says about itself."""
+    def _place(self, tag, attrs, number):
+        """Note what a block element says about itself."""
         if tag in ARTICLES or ("role", "main") in attrs:
-            self.regions[self.count] = self.path
-        elif tag in BESIDE or tag == "header" and not self.articles:
-            self.beside[self.count] = tag == "form"
+            self.articles.append(number)
+        elif tag in BESIDE or tag == "header" and not any(self.named[name] for name in ARTICLES):
+            self.beside[number] = tag == "form"
         elif tag not in ("html", "body"):
             if _named(attrs, BESIDE_WORDS):
-                self.beside[self.count] = True
+                self.beside[number] = True
             elif _named(attrs, CONTENT_WORDS):
-                self.contents.add(self.count)
-
-    def read(self) -> list[tuple[str, int, int, tuple[int, ...]]]:
-        """The blocks without those beside the page's article."""
-        held = _held((path, len(text)) for text, _, _, path in self.blocks)
-        around: set[int] = set()
-        if articles := [e for e in self.regions if e in held]:
-            around.update(self.regions[max(articles, key=lambda e: (held[e], -e))])
-        else:
-            fixed = {e for e, may_hold in self.beside.items() if not may_hold}
-            total = sum(len(text) for text, _, _, path in self.blocks if fixed.isdisjoint(path))
-            around.update(e for e, may_hold in self.beside.items() if may_hold and held.get(e, 0) >= PAGE_SHARE * total)
-        beside = self.beside.keys() - around
-        return [block for block in self.blocks if beside.isdisjoint(block[3])]
+                self.contents.append(number)
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
-        if tag not in INLINE:
+        inline = tag in INLINE
+        if not inline:
             self._end_block()
-            enclosing = next((name for name, _, _ in reversed(self.open) if name not in INLINE), None)
-            if enclosing == "p":  # a block ends the paragraph before it
+            if self.around[-1][0] == "p":  # a block ends the paragraph before it
                 self.handle_endtag("p")
         elif tag == "br" and not self.skipped:
             self.parts.append(" ")
         if tag in VOID:
             return
-        skipped = self._skips(tag, attrs)
-        self.count += 1
-        self.open.append((tag, self.count, skipped))
+        number = 0
+        if not inline:
+            number = len(self.ends)
+            self.ends.append(0)
+            self.around.append((tag, number))
+            self._place(tag, attrs, number)
+        hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        skipped = hidden or tag in SKIPPED
+        marked = inline and _named(attrs, BESIDE_WORDS)
+        self.open.append((tag, number, skipped, marked))
+        self.named[tag] += 1
         self.skipped += skipped
-        self.links += tag == "a"
-        if tag not in INLINE:
-            self._place(tag, attrs)
-            self.path = (*self.path, self.count)
-        self.articles += tag in ARTICLES
+        self.marked += marked
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
             self.handle_endtag(tag)
 
+    def _close_last(self) -> str:
+        tag, number, skipped, marked = self.open.pop()
+        self.named[tag] -= 1
+        self.skipped -= skipped
+        self.marked -= marked
+        if number:
+            self.around.pop()
+            self.ends[number] = len(self.ends)
+        return tag
+
     def handle_endtag(self, tag):
         self.tags += 1
         if tag not in INLINE:
             self._end_block()
-        if not any(tag == name for name, _, _ in self.open):
-            return
-        while True:
-            name, number, skipped = self.open.pop()
-            self.skipped -= skipped
-            self.links -= name == "a"
-            self.articles -= name in ARTICLES
-            if self.path and self.path[-1] == number:
-                self.path = self.path[:-1]
-            if name == tag:
-                return
+        if self.named[tag]:
+            while self._close_last() != tag:
+                pass
 
     def handle_data(self, data):
         if not self.skipped:
             self.parts.append(data)
-            if self.links:
+            if self.named["a"]:
                 self.linked += len(data)
+            if not self.marked and not data.isspace():
+                self.plain = True
 
     def close(self):
         super().close()
         self._end_block()
+        while self.open:
+            self._close_last()
+        self.ends[0] = len(self.ends)
 
 
-def _held(weights) -> dict[int, float]:
-    """How much every element holds of the given (path, weight)."""
-    held: dict[int, float] = {}
-    for path, weight in weights:
-        if weight:
-            for element in path:
-                held[element] = held.get(element, 0) + weight
-    return held
+class Tree:
+    """Which lines the elements of a page hold; `place` has the innermost element of every line."""
+
+    def __init__(self, ends: list[int], place: np.ndarray):
+        self.ends, self.place = np.array(ends), place
+
+    def held(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of its lines' weights for every element."""
+        sums = np.r_[0.0, np.cumsum(np.bincount(self.place, weights, len(self.ends)))]
+        return sums[self.ends] - sums[: len(self.ends)]
+
+    def inside(self, elements: np.ndarray) -> np.ndarray:
+        """Whether a line lies in any of the elements."""
+        steps = np.zeros(len(self.ends) + 1, dtype=np.int64)
+        np.add.at(steps, elements, 1)
+        np.add.at(steps, self.ends[elements], -1)
+        return np.cumsum(steps)[self.place] > 0
+
+    def holding(self, elements: np.ndarray, inner: int) -> np.ndarray:
+        """Those of the elements that hold the element `inner` or are it, the outermost first."""
+        return elements[(elements <= inner) & (inner < self.ends[elements])]
+
+
+def _beside(page: Blocks, tree: Tree, sizes: np.ndarray) -> np.ndarray:
+    """Whether a line lies in an element beside the page's article."""
+    beside = np.array(sorted(page.beside), dtype=np.int64)
+    held = tree.held(sizes)
+    articles = [e for e in page.articles if held[e]]
+    if articles:
+        around = tree.holding(beside, max(articles, key=lambda e: (held[e], -e)))
+    else:
+        may_hold = np.array([page.beside[e] for e in beside], dtype=bool)
+        total = sizes[~tree.inside(beside[~may_hold])].sum()
+        around = beside[may_hold & (held[beside] >= PAGE_SHARE * total)]
+    return tree.inside(np.setdiff1d(beside, around))
 
 
 def _smooth(ratios: np.ndarray) -> np.ndarray:
@@ -182,6 +217,31 @@ def _smooth(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(ratios, weights, "full")[reach : reach + len(ratios)] / total
 
 
+def _main_lines(page: Blocks, tree: Tree, sizes: np.ndarray, tags: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Whether a line belongs to the main text; all given lines may."""
+    own = sizes - linked
+    smooth = _smooth(own / np.maximum(tags, 1))
+    threshold = THRESHOLD * smooth.mean()
+    content = smooth >= threshold
+    clusters = np.where(content, own, 0.0)
+    articles = np.array(page.articles, dtype=np.int64)
+    in_article = tree.inside(articles)
+    if not own.any():
+        return in_article
+    held = tree.held(clusters)
+    # Elements that hold nearly all text lie within each other, so the last one is the innermost.
+    region = int(np.flatnonzero(held >= REGION_SHARE * clusters.sum())[-1])
+    named = tree.holding(np.sort(np.r_[articles, np.array(page.contents, dtype=np.int64)]), region)
+    if len(named):
+        return tree.inside(named[:1])
+    if 2 * clusters[in_article].sum() >= clusters.sum():
+        return in_article
+    links = linked >= LINKED_SHARE * sizes
+    run = np.cumsum(np.r_[0, links[1:] != links[:-1]])
+    level = (np.bincount(run, smooth) / np.bincount(run))[run]
+    return np.where(links, level >= threshold, content | tree.inside(np.array([region])))
+
+
 def main_text(html: str | None) -> list[str]:
     """The blocks of a page's main text, in page order."""
     if not html:
@@ -189,37 +249,19 @@ def main_text(html: str | None) -> list[str]:
     cut = html.rfind("<")
     if html.find(">", cut) < 0 and re.match("[a-zA-Z/!]", html[cut + 1 : cut + 2]):
         html = html[:cut]  # a page that ends within a tag
-    parser = Blocks()
-    parser.feed(html)
-    parser.close()
-    blocks = parser.read()
-    if not blocks:
+    page = Blocks()
+    page.feed(html)
+    page.close()
+    if not page.blocks:
         return []
-    texts, tags, linked, paths = zip(*blocks)
+    texts = [block[0] for block in page.blocks]
+    tags, linked, place = np.array([block[1:] for block in page.blocks], dtype=np.int64).T
     sizes = np.array([len(t) for t in texts], dtype=float)
-    ratios = (sizes - np.minimum(linked, sizes)) / np.maximum(tags, 1)
-    smooth = _smooth(ratios)
-    content = smooth >= min(smooth.mean(), smooth.max())
-    if not ratios.any():
+    left = np.flatnonzero(~_beside(page, Tree(page.ends, place), sizes))
+    if not len(left):
         return []
-    links_only = (linked >= 0.8 * sizes) & ~content
-    weight = np.where(links_only, 0.0, sizes)
-    in_article = np.array([not parser.regions.keys().isdisjoint(path) for path in paths])
-    if 2 * weight[in_article].sum() >= weight.sum():
-        weight = weight * in_article
-    # Elements are numbered as they open, so of those that hold enough text the last one is the innermost.
-    held = _held(zip(paths, weight))
-    region = max((e for e, w in held.items() if w >= REGION_SHARE * weight.sum()), default=None)
-    keep = np.ones(len(texts), dtype=bool)
-    if region is not None:
-        path = next(path for path in paths if region in path)
-        path = path[: path.index(region) + 1]
-        around = next((e for e in path if e in parser.regions or e in parser.contents), None)
-        if around is None and sum(region in p for p in paths) == 1:
-            region = path[-2] if len(path) > 1 else region  # a single paragraph is no region: its parent is
-        inside = np.array([(around or region) in p for p in paths])
-        keep = inside if around else inside | content
-    return [t for t, k, menu in zip(texts, keep, links_only) if k and not menu]
+    main = _main_lines(page, Tree(page.ends, place[left]), sizes[left], tags[left], linked[left])
+    return [texts[i] for i in left[main]]
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
