@@ -95,6 +95,28 @@ def test_repeated_lines_equal_all_pairs(spark):
         assert r.text == "\n".join(x for k, x in enumerate(texts[r.doc_id].split("\n")) if k not in removed[r.doc_id])
 
 
+def test_repeated_lines_do_not_depend_on_id_ranges(spark, monkeypatch):
+    docs = table(spark, made_up_texts(5, 120))
+
+    def removed():
+        return {r.doc_id: sorted(r.lines) for r in line_dedup.repeated_lines(docs).collect()}
+
+    expected = removed()
+    assert sum(map(len, expected.values())) > 10
+    monkeypatch.setattr(line_dedup, "AGES", 1)
+    assert removed() == expected
+
+
+def test_only_the_rarest_words_of_lines_move(spark):
+    """31 bytes for each of the words at which lines meet, a fifth of all."""
+    lines = [" ".join(f"w{i * 7 + k}" for k in range(50)) for i in range(200)]
+    docs = spark.createDataFrame([(1, 1, 1, "\n".join(lines).encode())], "id int, key long, age int, text binary")
+    found = line_dedup._word_sets(docs, 1)
+    met = line_dedup._meetings(found, line_dedup._rarity(found), 0.8, 4)
+    moved = sum(len(x) for row in met.collect() for x in row[1:])
+    assert moved == 31 * 200 * 11
+
+
 def test_repeated_lines_of_one_or_two_words_go(spark):
     texts = ["他们在河边的小镇上住了很多年\nRead more\nfirst of all", "Read more\n \n他们在河边的小镇上住了很多年\nsecond to none"]
     repeats = line_dedup.repeated_lines(table(spark, texts)).collect()
