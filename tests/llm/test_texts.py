@@ -279,3 +279,13 @@ def test_scores_of_empty_tables_and_without_training_texts(spark):
     assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in untrained) == [(1, 3, 0), (1, 3, 0), (2, 1, 0)]
     assert all(math.isfinite(r.score) for r in untrained)
     assert text_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_text_weights_are_learned_from_every_training_text(spark):
+    texts = [" ".join("ab"[(i >> k) & 1] for k in range(5)) for i in range(32)]
+    tokens = [[*text.encode().split(), text_model.END] for text in texts]
+    place = {text_model.END: 1, b"a": 2, b"b": 3}
+    counts = np.array([1, *(sum(t.count(word) for t in tokens) for word in place)])
+    rows = spark.createDataFrame([(text.encode(),) for text in texts], "text binary")
+    mixer = text_model.train_on_texts(rows, place, counts)
+    assert mixer.refined.sum() == sum(mixer.lengths[place[word]] for t in tokens for word in t)

@@ -48,8 +48,6 @@ MIN_SLOTS, MAX_SLOTS = 1 << 16, 1 << 22
 # Counts that a slot can hold, a zeros' and a ones' in one byte, and orders of magnitude that have their own weights.
 LEVELS = np.array([0, 1, 2, 3, 4, 5, 6, 8, 11, 16, 24, 40, 72, 150, 400, 2000], dtype=np.float32)
 MAGNITUDES = 8
-# One in so many training texts is used to learn the weights of the text predictors.
-WEIGHTS_FROM = 16
 STEP_TOKENS = 1 << 14
 # Words that one task counts before it passes them on, and words coded in one step.
 COUNT_WORDS = 200_000
@@ -330,8 +328,7 @@ def train_on_texts(texts: DataFrame, place: dict[bytes, int], counts: np.ndarray
             learned += sum(map(len, found))
         return np.concatenate([local.weights.ravel() * float(learned), local.refined.ravel(), [learned]])
 
-    chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(WEIGHTS_FROM)) == 0)
-    values = _sum_values(chosen, scan, mixer.weights.size + mixer.refined.size + 1)
+    values = _sum_values(texts, scan, mixer.weights.size + mixer.refined.size + 1)
     if values[-1]:
         mixer.weights = (values[: mixer.weights.size] / values[-1]).reshape(mixer.weights.shape).astype(np.float32)
         mixer.refined = values[mixer.weights.size : -1].reshape(mixer.refined.shape)
