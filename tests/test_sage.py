@@ -92,3 +92,20 @@ def test_training_job_laws(spark, small_dir, tmp_path):
     losses = [r.loss for r in spark.read.parquet(str(tmp_path / "a" / "losses")).orderBy("epoch").collect()]
     assert len(losses) == 3 and losses[-1] < losses[0]
 
+
+
+def test_missing_neighbours_take_no_room_and_no_part():
+    """A row without padding trains like the padded one, and what stands in place of a missing neighbour is not looked at."""
+    rng = np.random.default_rng(5)
+    rows = [rng.normal(size=4 + 9 * n) for n in (0, 2, 1, 3)]
+    for row in rows:
+        row[4::9] = 1.0
+    stored = pa.RecordBatch.from_pylist([{"grp": 0, "label": i % 2, "inputs": row.tolist()} for i, row in enumerate(rows)])
+    ((_, labels, inputs),) = S.mini_batches([stored], 10, S.input_width(3))
+    assert all(np.array_equal(x, np.pad(row, (0, 31 - len(row)))) for x, row in zip(inputs, rows))
+    bt = S.batch_of(inputs, labels, 3)
+    p = S.init_params(2)
+    loss, gradients = S.loss_and_grads(p, bt, 2.0)
+    bt.n1, bt.mu = (np.where(bt.m1[..., None] > 0, part, np.nan) for part in (bt.n1, bt.mu))
+    again, same = S.loss_and_grads(p, bt, 2.0)
+    assert loss == again and all(np.array_equal(gradients[k], same[k]) for k in p)

@@ -7,8 +7,9 @@
 
 Every vertex is a seed.  A seed's row holds its own features and, for each of up to
 15 sampled in-neighbours, that neighbour's features and the mean features of up to 10
-of its own in-neighbours, padded to a fixed length: one row is bounded by the fan-out,
-whatever the graph, and a task turns rows into arrays without a loop.
+of its own in-neighbours: one row is bounded by the fan-out, whatever the graph.  Rows
+are stored without padding, since most vertices have few in-neighbours, and a task pads
+them while it turns them into arrays without a loop.
 
 Vertices are dealt into a fixed number of groups by a seeded hash.  In every epoch
 each group streams through mini-batch Adam from the same parameters, and the results
@@ -82,17 +83,29 @@ def _softplus(x):
     return np.logaddexp(0.0, x)
 
 
+def _sums(values: np.ndarray, seed: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows of each of `n` seeds; rows come sorted by seed."""
+    out = np.zeros((n, values.shape[1]))
+    if len(seed):
+        starts = np.flatnonzero(np.diff(seed, prepend=-1))
+        out[seed[starts]] = np.add.reduceat(values, starts, axis=0)
+    return out
+
+
 def forward(p: dict[str, np.ndarray], bt: Batch):
+    """Embeddings, logits and what the gradients need; work grows with the neighbours there are, not with the fan-out."""
+    seed, place = np.nonzero(bt.m1)
+    near, mu, n = bt.n1[seed, place], bt.mu[seed, place], len(bt.xv)
     c1 = np.maximum(bt.m1.sum(1), 1.0)[:, None]
-    mv = (bt.n1 * bt.m1[..., None]).sum(1) / c1
-    hv_pre = mv @ p["A1"].T + p["b1"] + bt.xv @ p["C1"].T
-    hv = np.maximum(hv_pre, 0.0)
-    hu_pre = bt.mu @ p["A1"].T + p["b1"] + bt.n1 @ p["C1"].T
-    hu = np.maximum(hu_pre, 0.0)
-    agg = (hu * bt.m1[..., None]).sum(1) / c1
+    mv = _sums(near, seed, n) / c1
+    hv = np.maximum(mv @ p["A1"].T + p["b1"] + bt.xv @ p["C1"].T, 0.0)
+    hu = np.hstack([mu, near]) @ np.hstack([p["A1"], p["C1"]]).T
+    hu += p["b1"]
+    np.maximum(hu, 0.0, out=hu)
+    agg = _sums(hu, seed, n) / c1
     z = agg @ p["A2"].T + p["b2"] + hv @ p["C2"].T
     logit = z @ p["w"] + p["b"][0]
-    cache = dict(c1=c1, mv=mv, hv_pre=hv_pre, hv=hv, hu_pre=hu_pre, hu=hu, agg=agg, z=z, logit=logit)
+    cache = dict(c1=c1, mv=mv, hv=hv, hu=hu, agg=agg, z=z, seed=seed, near=near, mu=mu)
     return z, logit, cache
 
 
@@ -113,13 +126,12 @@ def loss_and_grads(p: dict[str, np.ndarray], bt: Batch, pos_weight: float):
     g["C2"] = dz.T @ c["hv"]
     dagg = dz @ p["A2"]
     dhv = dz @ p["C2"]
-    dhu = dagg[:, None, :] * bt.m1[..., None] / c["c1"][:, :, None]
-    dhu_pre = dhu * (c["hu_pre"] > 0)
-    dhv_pre = dhv * (c["hv_pre"] > 0)
-    flat = dhu_pre.reshape(-1, dhu_pre.shape[2]).T
-    g["A1"] = dhv_pre.T @ c["mv"] + flat @ bt.mu.reshape(-1, bt.mu.shape[2])
-    g["b1"] = dhv_pre.sum(0) + dhu_pre.sum((0, 1))
-    g["C1"] = dhv_pre.T @ bt.xv + flat @ bt.n1.reshape(-1, bt.n1.shape[2])
+    dhu = (dagg / c["c1"])[c["seed"]]
+    dhu *= c["hu"] > 0
+    dhv *= c["hv"] > 0
+    g["A1"] = dhv.T @ c["mv"] + dhu.T @ c["mu"]
+    g["b1"] = dhv.sum(0) + dhu.sum(0)
+    g["C1"] = dhv.T @ bt.xv + dhu.T @ c["near"]
     return loss, g
 
 
@@ -135,12 +147,12 @@ def adam(p, g, m, v, t, lr=0.003, b1=0.9, b2=0.999, eps=1e-8):
     return out_p, out_m, out_v
 
 
-def neighbourhoods(vertex_table: DataFrame, sample: DataFrame, k1: int, dim: int = 4) -> DataFrame:
+def neighbourhoods(vertex_table: DataFrame, sample: DataFrame, k1: int, dim: int = 4, pad: bool = True) -> DataFrame:
     """Rows (node_id, label, inputs), one per vertex.
 
     `inputs` holds the vertex's features, then for each of `k1` in-neighbours a 1, its
     features and the mean features of its own sampled in-neighbours; zeros stand for
-    missing neighbours.  `sample` is the output of graph.sample_neighbors.  Means are
+    missing neighbours, or nothing without `pad`.  `sample` is the output of graph.sample_neighbors.  Means are
     added up in edge order, so they do not depend on how rows are dealt out.
     """
     zeros = F.array_repeat(F.lit(0.0), dim)
@@ -156,8 +168,8 @@ def neighbourhoods(vertex_table: DataFrame, sample: DataFrame, k1: int, dim: int
     joined = hop1.select(F.col("seed_node").alias("node_id"), "edge_id", one).groupBy("node_id").agg(listed.alias("near"))
     width = k1 * (2 * dim + 1)
     near = F.coalesce(F.flatten("near"), F.array().cast("array<double>"))
-    padded = F.slice(F.concat("x", near, F.array_repeat(F.lit(0.0), width)), 1, dim + width)
-    return x.join(joined, "node_id", "left").select("node_id", "label", padded.alias("inputs"))
+    inputs = F.slice(F.concat("x", near, F.array_repeat(F.lit(0.0), width if pad else 0)), 1, dim + width)
+    return x.join(joined, "node_id", "left").select("node_id", "label", inputs.alias("inputs"))
 
 
 def deal_groups(rows: DataFrame, groups: int, seed: int) -> DataFrame:
@@ -167,17 +179,27 @@ def deal_groups(rows: DataFrame, groups: int, seed: int) -> DataFrame:
     return dealt.repartitionById(groups, F.col("grp").cast("int")).sortWithinPartitions("draw", "node_id").drop("draw").checkpoint(eager=True)
 
 
-def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Group, label and inputs of every row."""
+def input_width(k1: int, dim: int = 4) -> int:
+    """Length of a padded row of inputs."""
+    return dim + k1 * (2 * dim + 1)
+
+
+def _arrays(batch: pa.RecordBatch, width: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, label and inputs of every row; inputs are padded to `width`, or all of one length."""
     group, label, inputs = (batch.column(batch.schema.get_field_index(c)) for c in ("grp", "label", "inputs"))
-    return group.to_numpy(), label.to_numpy(), inputs.flatten().to_numpy().reshape(len(group), -1)
+    values = inputs.flatten().to_numpy()
+    if width is None:
+        return group.to_numpy(), label.to_numpy(), values.reshape(len(group), -1)
+    padded = np.zeros((len(group), width))
+    padded[np.arange(width) < inputs.value_lengths().to_numpy()[:, None]] = values
+    return group.to_numpy(), label.to_numpy(), padded
 
 
-def mini_batches(batches, size: int):
+def mini_batches(batches, size: int, width: int | None = None):
     """(group, labels, inputs) of `size` rows each, fewer at the end of a group; rows come sorted by group."""
     held: list[tuple] = []
     for batch in batches:
-        group, label, inputs = _arrays(batch)
+        group, label, inputs = _arrays(batch, width)
         if not len(group):
             continue
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
@@ -208,7 +230,7 @@ def _epoch(start: tuple[np.ndarray, np.ndarray, np.ndarray], step: int, pos_weig
 
     def run(batches):
         current, state, n, loss_sum, steps = None, None, 0, 0.0, 0
-        for group, labels, inputs in mini_batches(batches, size):
+        for group, labels, inputs in mini_batches(batches, size, input_width(k1)):
             if group != current:
                 if current is not None:
                     yield result(current, state, n, loss_sum, steps)
@@ -247,7 +269,7 @@ def embed(rows: DataFrame, params: dict[str, np.ndarray], k1: int, size: int = 1
         for whole in batches:
             for begin in range(0, whole.num_rows, size):
                 batch = whole.slice(begin, size)
-                _, labels, inputs = _arrays(batch)
+                _, labels, inputs = _arrays(batch, input_width(k1))
                 z = forward(params, batch_of(inputs, labels, k1))[0].astype(np.float32)
                 values = pa.ListArray.from_arrays(np.arange(0, z.size + 1, z.shape[1], dtype=np.int32), z.ravel())
                 ids = batch.column(batch.schema.get_field_index("node_id"))

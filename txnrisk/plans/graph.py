@@ -222,7 +222,7 @@ def train_graph_embeddings(
     sample = G.sample_neighbors(edge_df.checkpoint(eager=True), fanout, seed)
     vertices = counts["p"] + counts["n"]
     groups = max(1, min(S.MAX_GROUPS, vertices // (S.GROUP_BATCHES * batch_size)))
-    rows = S.deal_groups(S.neighbourhoods(table, sample, fanout[0]), groups, seed)
+    rows = S.deal_groups(S.neighbourhoods(table, sample, fanout[0], pad=False), groups, seed)
     params, losses = S.train(rows, pos_weight, fanout[0], epochs, batch_size, lr, seed)
     spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "epoch int, loss double").write.mode(
         "overwrite").parquet(f"{out_dir}/losses")
