@@ -9,6 +9,9 @@ from txnrisk.llm import byte_pair, jobs, line_dedup, mixing, quality, simhash
 from txnrisk.session import run_dir
 from txnrisk.sources.tables import table_path
 
+# All stages' results stay until the end, and texts take much less room this way than with the default codec.
+COMPRESSION = "zstd"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject repetitive, short and depleted documents, and remove lines that a source puts on many documents."""
@@ -29,7 +32,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     path = run_dir(spark, "near_duplicates")
     whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
     # Written once, so that every reader sees the same numbers.
-    docs.select(F.monotonically_increasing_id().alias("row"), whole).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), whole).write.parquet(path, compression=COMPRESSION)
     rows = spark.read.parquet(path)
     texts = rows.select("row", "doc.text")
     groups = simhash.near_duplicates(texts, id_col="row", width=4, radius=4).select("row", "component_id")
@@ -65,6 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = run_dir(spark, "corpus_pipeline")
     for place, (_, stage) in enumerate(STAGES):
         path = f"{out}/{place}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        stage(spark, docs, sf_dir).write.parquet(path, compression=COMPRESSION)
         docs = spark.read.parquet(path)
     return docs

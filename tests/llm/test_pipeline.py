@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, source string"
@@ -61,3 +63,14 @@ def test_of_equal_rows_one_keeps_its_lines(spark):
 def test_stages_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_results_of_stages_are_stored_in_little_room(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "run_dir", lambda spark, job: str(tmp_path / job))
+    rng = random.Random(15)
+    rows = [(i, " ".join(made_up_words(rng, 50)), "a") for i in range(20)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.run(spark, str(tmp_path))
+    files = [f for job in ("corpus_pipeline", "near_duplicates") for f in (tmp_path / job).rglob("*.parquet")]
+    groups = [pq.ParquetFile(f).metadata for f in files]
+    assert {m.row_group(0).column(0).compression for m in groups if m.num_row_groups} == {"ZSTD"}
