@@ -2,11 +2,12 @@
 
 import math
 import time
+from types import SimpleNamespace
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from txnrisk.streaming.state import HOUR_US, WINDOW_US, Counts, History, exact, parts, rounded
+from txnrisk.streaming.state import HOUR_US, WINDOW_US, AccountFeatures, Counts, History, exact, parts, rounded
 
 MINUTE = HOUR_US // 60
 EVENTS = st.lists(st.tuples(st.integers(0, 6000), st.integers(-1000, 100000)), min_size=1, max_size=40)
@@ -80,3 +81,62 @@ def test_time_grows_in_proportion_to_a_busy_account():
 
     seconds(1000)
     assert seconds(100_000) < 30 * seconds(10_000)
+
+
+class Store:
+    """State variables of one account in memory, which count how often they are used."""
+
+    def __init__(self):
+        self.value, self.entries, self.timers, self.uses = None, {}, set(), 0
+
+    def getValueState(self, name, schema):
+        return SimpleNamespace(get=lambda: self.use(self.value), update=lambda value: self.use(setattr(self, "value", value)))
+
+    def getMapState(self, name, key, schema):
+        entries = self.entries
+        return SimpleNamespace(
+            getValue=lambda k: self.use(entries[k]), updateValue=lambda k, v: self.use(entries.update({k: v})),
+            removeKey=lambda k: self.use(entries.pop(k)),
+        )
+
+    def registerTimer(self, at):
+        self.use(self.timers.add(at))
+
+    def deleteTimer(self, at):
+        self.use(self.timers.remove(at))
+
+    def use(self, result):
+        self.uses += 1
+        return result
+
+
+def process(store, minutes, amounts, first, **options):
+    processor = AccountFeatures(**options)
+    processor.init(store)
+    rows = [
+        {"published_at": first + i, "topic_partition": 0, "topic_offset": first + i, "account_id": "a", "timestamp": None,
+         "amount": a / 100, "event_us": m * MINUTE}
+        for i, (m, a) in enumerate(zip(minutes, amounts))
+    ]
+    return [(r["txn_count_24h"], r["amount_sum_24h"]) for r in processor.handleInputRows(("a",), iter(rows), None)]
+
+
+@settings(max_examples=50, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4000), st.integers(-1000, 100000)), min_size=1, max_size=300), st.integers(1, 150), st.booleans())
+def test_quiet_and_busy_accounts_follow_the_literal_rule(events, size, strict):
+    """Accounts pass from one form of storage to the other and back; one timer stands for the last event."""
+    store, found = Store(), []
+    minutes, amounts = [m for m, _ in events], [a for _, a in events]
+    for i in range(0, len(events), size):
+        found += process(store, minutes[i : i + size], amounts[i : i + size], i, strict=strict, evict=True)
+        assert store.timers == {(max(minutes[: i + size]) * MINUTE + WINDOW_US) // 1000 + 1}
+        assert set(store.entries) == ({(hour,) for hour in store.value[0]} if store.value[3] else set())
+    assert found == literal(minutes, [a / 100 for a in amounts], strict)
+
+
+def test_a_quiet_account_costs_one_read_and_one_write():
+    store = Store()
+    for day in range(3):
+        before = store.uses
+        process(store, [day * 1440, day * 1440 + 70], [5, 6], day * 2)
+        assert store.uses - before == 2

@@ -9,11 +9,14 @@ late delivery cannot bring pruned history back.  With `strict`, only history
 strictly before the delivery's event time counts, which equals the batch
 window when arrivals follow event time.
 
-The history is cut by event hour.  Each hour is a map entry of its own with one
-count and amount per event time, and one small value holds the totals of all
-hours.  A micro-batch thus reads and writes only the hours that it touches, and
-a delivery costs the same however much its account did that day.  Sums are kept
-exact and rounded once, so they do not depend on micro-batch boundaries.
+Most accounts do little in a day, and every access to the state store costs more
+than the work on a delivery.  The history of such an account is one value, with a
+count and amount per event time: one read and one write per micro-batch.  The
+history of a busier account is cut by event hour.  Each hour is a map entry of its
+own, and the value holds the totals of all hours.  A micro-batch thus reads and
+writes only the hours that it touches, and a delivery costs the same however much
+its account did that day.  Sums are kept exact and rounded once, so they do not
+depend on micro-batch boundaries.
 """
 
 from __future__ import annotations
@@ -44,6 +47,10 @@ def _names(schema: str) -> list[str]:
 # Places in time (hours, or event times within an hour), each with its count and the parts of its exact sum.
 STATE_SCHEMA = "at array<bigint>, counts array<bigint>, sums array<array<double>>"
 
+# The value of an account: its hours, or the event times themselves while they are few.
+VALUE_SCHEMA = f"{STATE_SCHEMA}, by_hour boolean"
+FEW_TIMES = 64
+
 # Every double is a whole multiple of two to the power of minus this.
 _UNIT = 1074
 
@@ -116,6 +123,30 @@ class History:
         self.count, self.total = sum(hours.counts), sum(hours.sums)
         self.opened: dict[int, Counts] = {}
 
+    @classmethod
+    def of_times(cls, times: Counts, window_us: int = WINDOW_US) -> History:
+        """A history whose event times are all at hand."""
+        hours, opened = Counts(), {}
+        for at, count, amount in zip(times.at, times.counts, times.sums):
+            hours.add(at // HOUR_US, count, amount)
+            opened.setdefault(at // HOUR_US, Counts()).add(at, count, amount)
+        history = cls(Counts(), opened.get, window_us)
+        history.hours, history.opened = hours, opened
+        history.count, history.total = sum(times.counts), sum(times.sums)
+        return history
+
+    def few_times(self, most: int = FEW_TIMES) -> Counts | None:
+        """All event times, or None if there are more than `most` or some hours were not read."""
+        opened = [self.opened.get(hour) for hour in self.hours.at]
+        if None in opened or sum(len(times.at) for times in opened) > most:
+            return None
+        found = Counts()
+        for times in opened:
+            found.at += times.at
+            found.counts += times.counts
+            found.sums += times.sums
+        return found
+
     def open(self, hour: int) -> Counts:
         """The event times of an hour; read once, and only if the hour holds any."""
         if hour not in self.opened:
@@ -173,24 +204,42 @@ class AccountFeatures(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.totals = handle.getValueState("totals", STATE_SCHEMA)
+        self.totals = handle.getValueState("totals", VALUE_SCHEMA)
         self.hours = handle.getMapState("hours", "hour bigint", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        stored = Counts(*self.totals.get()) if self.totals.exists() else Counts()
-        before = set(stored.at)
-        history = History(stored, lambda hour: Counts(*self.hours.getValue((hour,))), self.window_us)
+        *value, by_hour = self.totals.get() or ((), (), (), False)
+        stored = Counts(*value)
+        if by_hour:
+            history = History(stored, lambda hour: Counts(*self.hours.getValue((hour,))), self.window_us)
+        else:
+            history = History.of_times(stored, self.window_us)
+        timer = self._expiry(history) if self.evict and stored.at else None
         yield from self.results(history, sorted(rows, key=_arrival))
+        self._store(history, set(stored.at) if by_hour else set())
+        if self.evict and timer != (expiry := self._expiry(history)):
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(expiry)
+
+    def _store(self, history: History, entries: set[int]) -> None:
+        """Store a history; `entries` are the hours that have a map entry."""
+        few = history.few_times()
+        if few:
+            for hour in entries:
+                self.hours.removeKey((hour,))
+            self.totals.update((*few.stored(), False))
+            return
         for hour, times in history.opened.items():
             if times.at:
                 self.hours.updateValue((hour,), times.stored())
-            elif hour in before:
+            elif hour in entries:
                 self.hours.removeKey((hour,))
-        self.totals.update(history.hours.stored())
-        if self.evict:
-            for timer in list(self.handle.listTimers()):
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer((history.ends()[1] + self.window_us) // 1000 + 1)
+        self.totals.update((*history.hours.stored(), True))
+
+    def _expiry(self, history: History) -> int:
+        """When the account may go, in milliseconds: its last event has left the window."""
+        return (history.ends()[1] + self.window_us) // 1000 + 1
 
     def results(self, history: History, rows: list[Row]) -> Iterator[Row]:
         result = Row(*_names(FEATURE_SCHEMA), *self.carry)
