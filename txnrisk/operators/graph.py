@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import MONEY_DECIMAL
 from txnrisk.operators.lookup import lookup_join
 from txnrisk.operators.ordering import running
+from txnrisk.session import shared_dir
 
 WINDOW_COLUMNS = ("seq", "account_id", "receiver_id", "amount", "is_fraud")
 
@@ -154,8 +155,10 @@ def sample_neighbors(edge_df: DataFrame, fanout=(15, 10), seed: int = 42) -> Dat
     """Two-hop incoming neighbourhood sample per seed vertex: (seed_node, hop, edge_id, src, dst)."""
     k1, k2 = fanout
     e = edge_df.select("edge_id", "src", "dst")
-    hop1 = sample_in_edges(e, k1, seed)
-    hop2_pool = sample_in_edges(e, k2, seed + 1)
+    # Both samples are read several times: their sizes and busy vertices decide how they are joined.
+    shared_dir(edge_df.sparkSession)
+    hop1 = sample_in_edges(e, k1, seed).checkpoint()
+    hop2_pool = sample_in_edges(e, k2, seed + 1).checkpoint()
     firsts = hop1.select(F.col("dst").alias("seed_node"), "edge_id", "src", "dst", F.lit(1).alias("hop"))
     mids = hop1.select(F.col("dst").alias("seed_node"), F.col("src").alias("dst")).distinct()
     # A hub sender is the middle vertex of many seeds; the lookup join salts such keys.

@@ -111,7 +111,8 @@ def sample_neighbors(
     spark: SparkSession, data_dir: str, fanout=config.FANOUT, seed: int = 42, fraction: float = config.TRAIN_FRACTION
 ) -> DataFrame:
     """Two-hop incoming-edge neighbourhood sample per vertex, at most fanout[0] then fanout[1] edges."""
-    return G.sample_neighbors(graph_edges(spark, data_dir, fraction), fanout, seed)
+    edge_df = graph_edges(spark, data_dir, fraction).select("edge_id", "src", "dst").checkpoint()
+    return G.sample_neighbors(edge_df, fanout, seed)
 
 
 def _layer_outputs(spark, data_dir, fraction, layers: int):
