@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.lines import WORD, drop_lines, has_word, let, lines, row_key, words
 from txnrisk.operators.components import connected_components
-from txnrisk.session import shared_dir
+from txnrisk.session import shared_dir, stored
 
 WINDOW_WORDS = 8
 SYMBOLS = r"[#*$%&|<>]+"
@@ -115,7 +115,7 @@ def _near_copies(measured: DataFrame, involved: DataFrame) -> DataFrame:
     keyed = measured.select("document", F.explode(keys).alias("near"))
     lowest = keyed.groupBy("near").agg(F.min("document").alias("low"), F.max("document").alias("high")).filter("low != high")
     pairs = keyed.join(lowest, "near").filter("document != low").select("document", "low").distinct()
-    pairs = pairs.join(involved, "document", "left_semi").checkpoint()
+    pairs = stored(pairs.join(involved, "document", "left_semi"), "likely_copies")
     for end, name in (("document", "own"), ("low", "other")):
         wanted = pairs.select(F.col(end).alias("document")).distinct()
         pairs = pairs.join(_sketches(measured, wanted, name).withColumnRenamed("document", end), end)
@@ -127,7 +127,7 @@ def _common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
     seen = measured.select("site", "document", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("hash"))
     seen = seen.distinct()
     often = seen.groupBy("site", "hash").count().filter(F.col("count") > max_documents).select("site", "hash")
-    hits = seen.join(often, ["site", "hash"]).checkpoint()
+    hits = stored(seen.join(often, ["site", "hash"]), "common_lines")
     involved = hits.select("document").distinct()
     copies = _near_copies(measured, involved)
     return (
@@ -202,7 +202,7 @@ def judge_documents(
     are judged one by one; an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
-    measured = _measured(docs, id_col, text_col, host_col).checkpoint()
+    measured = stored(_measured(docs, id_col, text_col, host_col), "measured_documents")
     common = _common_lines(measured, max_documents)
     found = (
         measured.select("row", "site", F.inline("lines"))
