@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from txnrisk.llm import quality
+from txnrisk.llm import passages, quality
 from txnrisk.session import shared_dir
 
 
@@ -13,7 +13,7 @@ def stored_bytes(spark):
     return sum(os.path.getsize(f"{folder}/{name}") for folder, _, names in os.walk(shared_dir(spark).removeprefix("file:")) for name in names)
 
 
-@pytest.mark.parametrize("job, share", [(quality.judge_documents, 0.35)])
+@pytest.mark.parametrize("job, share", [(quality.judge_documents, 0.35), (passages.remove_repeats, 1.2)])
 def test_intermediate_rows_take_little_disk(spark, job, share):
     """Made-up texts: every one joins some of the same passages in an order of its own."""
     pick = random.Random(3)

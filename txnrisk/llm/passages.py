@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.lines import row_key
-from txnrisk.session import shared_dir
+from txnrisk.session import shared_dir, stored
 
 WINDOW = 35
 SEED = 7
@@ -144,11 +144,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         .agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("single"))
         .filter("n > 1")
     )
-    met = found.join(anchors, F.col("anchor") == F.col("node")).select("key", "first", "last", "single").checkpoint()
+    met = found.join(anchors, F.col("anchor") == F.col("node")).select("key", "first", "last", "single")
+    met = stored(met, "repeated_anchors")
     branching = met.filter("NOT single").groupBy(F.col("key").alias("at_key"))
     branching = branching.agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     unique_texts = texts.filter("text IS NOT NULL").join(branching, F.col("key") == F.col("at_key")).select("key", "text", "spans")
-    windows = _text_windows(unique_texts, window).checkpoint()
+    windows = stored(_text_windows(unique_texts, window), "windows")
     twice = windows.groupBy(F.col("one").alias("a"), F.col("two").alias("b")).count().filter("count > 1")
     again = windows.join(twice, (F.col("one") == F.col("a")) & (F.col("two") == F.col("b"))).select(
         "key", F.col("at").alias("first"), F.col("at").alias("last")
